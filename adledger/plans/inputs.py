@@ -82,7 +82,7 @@ def fields_sql(line: str) -> str:
             f"ELSE string_split(rtrim({line}, chr(9)), chr(9)) END)")
 
 
-def _search_select_sql() -> str:
+def search_select_sql() -> str:
     cols = []
     for f in SEARCH_FIELDS:
         text = f"f[{f.position + 1}]"
@@ -106,7 +106,7 @@ INPUTS_SQL = f"""
 s_lines AS ({topic_lines_sql('search_topic')}),
 s_fields AS (SELECT *, {fields_sql('line')} AS f FROM s_lines),
 searches AS (
-  SELECT "partition", "offset", arrival_ms, {_search_select_sql()}
+  SELECT "partition", "offset", arrival_ms, {search_select_sql()}
   FROM s_fields WHERE len(f) = 20 AND {integer_sql('f[20]', 'BIGINT')} IS NOT NULL),
 e_lines AS ({topic_lines_sql('expose_topic')}),
 e_fields AS (SELECT *, {fields_sql('line')} AS f FROM e_lines),

@@ -116,3 +116,8 @@ KAFKA_SCHEMA = T.StructType(
         T.StructField("timestampType", INT),
     ]
 )
+
+
+def with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` mutates)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
