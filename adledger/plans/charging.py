@@ -11,6 +11,8 @@ from adledger.operators.charges import event_time_charges, micro_batch_charges
 from adledger.operators.horizon import latest_search_within_horizon, pairs_within_horizon
 from adledger.plans import inputs
 from adledger.schema import SEARCH_COLUMNS
+from adledger.sources.landed import topic_records
+from adledger.streaming.event_time import late_exposures, parsed_events
 
 
 def dedup_in_batch_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +123,18 @@ def uncharged_exposure_reasons(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("partition", "offset", "sid", "expose_ts", reason.alias("reason"))
 
 
+def late_exposures_behind_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Exposures the event-time streaming job drops as late, for reconciliation.
+
+    The job's on-time rule is per record and independent of how records are
+    grouped into micro-batches, so it is evaluated here over the landed
+    tables: one row per exposure record whose time fell behind its topic's
+    watermark (greatest earlier event time minus 20 s), with that watermark.
+    """
+    searches, exposures, _ = parsed_events(topic_records(spark, root))
+    return late_exposures(searches, exposures).dropDuplicates(["partition", "offset"])
+
+
 def batch_volume_report(spark: SparkSession, root: str) -> DataFrame:
     """Per 10 s arrival batch: searches, exposures, surviving sids and charges.
 
