@@ -2,8 +2,9 @@
 
 Lines are split at every tab; trailing empty fields do not count, while
 leading and inner empty fields do. There is no quoting and nothing is trimmed
-except the trailing tabs. ``\\z`` (true end of input) is used rather than ``$``,
-which in Java regexes also matches before a final carriage return.
+except the trailing tabs, which ``rtrim`` with a tab as the trim character
+removes without a regex. Splitting on a single literal tab takes the JDK's
+non-regex fast path.
 """
 
 from __future__ import annotations
@@ -11,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TRAILING_TABS = "\t+\\z"
-
-
 def _without_trailing_tabs(line: Column) -> Column:
-    return F.regexp_replace(line, _TRAILING_TABS, "")
+    return F.rtrim(line, F.lit("\t"))
 
 
 def split_fields(line: Column | str) -> Column:

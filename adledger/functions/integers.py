@@ -48,9 +48,16 @@ def is_integer_text(text: Column, dtype: T.DataType = T.LongType()) -> Column:
 
 
 def integer_or_null(text: Column, dtype: T.DataType = T.LongType()) -> Column:
-    """The value of integer text, or null when the text is not one."""
+    """The value of integer text, or null when the text is not one.
+
+    Plain ASCII integer text, the common case, is cast directly; only other
+    text goes through the digit translation.
+    """
+    pattern = "\\A" + INTEGER_PATTERN + "\\z"
     normalised = ascii_digits(text)
-    return F.when(normalised.rlike("\\A" + INTEGER_PATTERN + "\\z"), normalised.try_cast(dtype))
+    return F.when(text.rlike(pattern), text.try_cast(dtype)).otherwise(
+        F.when(normalised.rlike(pattern), normalised.try_cast(dtype))
+    )
 
 
 def lenient_integer(text: Column, dtype: T.DataType, default: int) -> Column:

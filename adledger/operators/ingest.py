@@ -46,8 +46,15 @@ def expected_field_count(topic: Column) -> Column:
 
 
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add the line's fields as an array column ``fields``."""
-    return lines.withColumn(FIELDS, split_fields(line))
+    """Add the line's fields as an array column ``fields``, computed once per line.
+
+    The array comes out of a one-element generator rather than a projection.
+    Catalyst pushes filters on parsed fields (field count, strict fields)
+    below a projection by inlining the split into each of them, and a filter
+    does no common-subexpression elimination, so the line would be split
+    several times; a filter on a generator's output stays above it.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(line))).alias(FIELDS))
 
 
 def well_formed(fielded: DataFrame, topic_col: str = "topic") -> DataFrame:

@@ -60,9 +60,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     ingested`` holds by construction.
     """
     lines = kafka_lines(topic_records(spark, root).select("topic", "partition", "offset", "value", "timestamp"))
-    per_record = lines.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
-    )
+    per_record = lines.groupBy("topic", "partition", "offset", "line").agg(F.count(F.lit(1)).alias("copies"))
     fielded = with_fields(per_record)
     formed = F.size(FIELDS) == F.coalesce(expected_field_count(F.col("topic")), F.lit(-1))
     reason = strict_failure_reason(F.col("topic"), F.col(FIELDS))

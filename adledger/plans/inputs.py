@@ -3,7 +3,10 @@
 Redelivered copies of a Kafka record are equal in every column, so they are
 removed *after* the field-count filter and the parse (dropping a copy and
 filtering commute): the dedup shuffle then carries only well-formed, typed,
-column-pruned rows. Consumers that only take a minimum over exposures, or
+column-pruned rows. Because copies are equal, ``distinct()`` over those rows
+is the same as deduplicating on the record key, and it plans as a hash
+aggregate with map-side partial dedup (``dropDuplicates`` on a key would
+keep ``first()`` of each string column, which needs a sort-based aggregate). Consumers that only take a minimum over exposures, or
 collapse identical search rows anyway, skip the dedup and its shuffle.
 """
 
@@ -23,7 +26,7 @@ from adledger.operators.ingest import (
 )
 from adledger.schema import SEARCH_FIELDS
 from adledger.sources.landed import expose_records, search_records, topic_records
-from adledger.sources.topics import drop_redelivered, kafka_lines
+from adledger.sources.topics import kafka_lines
 
 KEEP = ("partition", "offset", "arrival_ms")
 
@@ -42,7 +45,7 @@ def searches(spark: SparkSession, root: str, distinct_records: bool = True, on_e
     """Ingested searches: well formed, integer bid; one row per record by default."""
     parsed = parse_searches(well_formed_lines(search_records(spark, root)), keep=keep, on_error=on_error)
     parsed = parsed.where(F.col("bid").isNotNull())
-    return parsed.dropDuplicates(["partition", "offset"]) if distinct_records else parsed
+    return parsed.distinct() if distinct_records else parsed
 
 
 def exposures(spark: SparkSession, root: str, distinct_records: bool = True, on_error: str = "quarantine",
@@ -50,12 +53,12 @@ def exposures(spark: SparkSession, root: str, distinct_records: bool = True, on_
     """Ingested exposures: well formed, integer exposure time; one row per record by default."""
     parsed = parse_exposures(well_formed_lines(expose_records(spark, root)), keep=keep, on_error=on_error)
     parsed = parsed.where(F.col("expose_ts").isNotNull())
-    return parsed.dropDuplicates(["partition", "offset"]) if distinct_records else parsed
+    return parsed.distinct() if distinct_records else parsed
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed records of both topics failing a strict field, one row per record."""
-    return drop_redelivered(quarantine(well_formed_lines(topic_records(spark, root))))
+    return quarantine(well_formed_lines(topic_records(spark, root))).distinct()
 
 
 __all__ = ["FIELDS", "exposures", "quarantined", "searches", "well_formed_lines"]

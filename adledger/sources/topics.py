@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.schema import RECORD_KEY
-
 LINE_COLUMNS = ("topic", "partition", "offset", "line", "arrival_ms")
 
 
@@ -35,8 +33,9 @@ def kafka_lines(records: DataFrame) -> DataFrame:
 def drop_redelivered(lines: DataFrame) -> DataFrame:
     """One row per record: copies share topic, partition and offset.
 
-    Copies are equal in every column, so deduplicating on the record key is
-    exact. The key is close to unique, so the shuffle that this needs spreads
-    evenly whatever the skew of sids or publishers.
+    Copies are equal in every column, so ``distinct()`` over the line columns
+    equals deduplicating on the record key, and plans as a hash aggregate
+    with map-side partial dedup. The rows' hash is close to unique, so the
+    shuffle spreads evenly whatever the skew of sids or publishers.
     """
-    return lines.dropDuplicates(list(RECORD_KEY))
+    return lines.select(*LINE_COLUMNS).distinct()
