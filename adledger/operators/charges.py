@@ -35,19 +35,28 @@ def micro_batch_charges(
     batch_ms: int = BATCH_MS,
     window_batches: int = 2,
     with_batch: bool = False,
+    record_key: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Charges of the micro-batch rule; repeated search rows are charged each time.
 
     A search row is charged at most once: survivors of one sid are never in
     consecutive batches, and a search sees two. The join is an equi-join on
-    ``(sid, batch)``; a hot (sid, batch) is split by adaptive skew-join
-    handling, and the survivors side holds one narrow row per key.
+    ``(sid, batch)``, which spreads a hot sid over its batches; the survivors
+    side holds one narrow row per key.
+
+    With ``record_key`` (e.g. ``("partition", "offset")``), redelivered copies
+    of a search record (equal in every column) are removed first, inside the
+    join's own ``(sid, batch)`` partitioning: the wide search rows are then
+    shuffled once, not once for the dedup and again for the join.
     ``with_batch`` adds ``batch``, the exposure's arrival batch.
     """
     survivors = visible_batches(surviving_exposures(exposures, batch_ms), window_batches).withColumnRenamed(
         "batch", "_expose_batch"
     )
-    s = assign_batch(searches.select(*SEARCH_COLUMNS, "arrival_ms"), batch_ms=batch_ms, name="search_batch")
+    keep = [*SEARCH_COLUMNS, "arrival_ms", *(record_key or ())]
+    s = assign_batch(searches.select(*keep), batch_ms=batch_ms, name="search_batch")
+    if record_key:
+        s = s.repartition("sid", "search_batch").distinct()
     joined = s.join(survivors, ["sid", "search_batch"], "inner")
     cols = list(CHARGE_COLUMNS) + (["_expose_batch"] if with_batch else [])
     out = joined.select(*cols)

@@ -110,7 +110,7 @@ def earliest_exposure_within_horizon(
         *([F.col("_next.n").alias("second_expose_ts")] if with_second else []),
     )
     if distinct_searches:
-        matched = matched.dropDuplicates(["sid", "_bucket", "_row"])
+        matched = matched.distinct()
     return matched.select("expose_ts", *(["second_expose_ts"] if with_second else []), "_row.*")
 
 

@@ -41,9 +41,10 @@ def join_within_horizon(spark: SparkSession, root: str) -> DataFrame:
 def micro_charges(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
     """Charges of the deployed micro-batch rule (searches one row per record)."""
     return micro_batch_charges(
-        inputs.searches(spark, root),
+        inputs.searches(spark, root, distinct_records=False),
         inputs.exposures(spark, root, distinct_records=False),
         with_batch=with_batch,
+        record_key=("partition", "offset"),
     )
 
 
@@ -132,7 +133,7 @@ def late_exposures_behind_watermark(spark: SparkSession, root: str) -> DataFrame
     watermark (greatest earlier event time minus 20 s), with that watermark.
     """
     searches, exposures, _ = parsed_events(topic_records(spark, root))
-    return late_exposures(searches, exposures).dropDuplicates(["partition", "offset"])
+    return late_exposures(searches, exposures).distinct()
 
 
 def batch_volume_report(spark: SparkSession, root: str) -> DataFrame:

@@ -148,7 +148,7 @@ class EventTimeCharging:
         pending = (
             store.read("pending_searches", prev, ROW_SCHEMA)
             .unionByName(on_time_s.join(emitted, list(SEARCH_COLUMNS), "left_anti"))
-            .dropDuplicates(list(SEARCH_COLUMNS))
+            .distinct()
         )
         kept_e = store.read("exposures", prev, EXPOSURE_SCHEMA).unionByName(on_time_e).persist()
         matched = earliest_exposure_within_horizon(pending, kept_e, list(SEARCH_COLUMNS), self.horizon_ms)
@@ -163,7 +163,7 @@ class EventTimeCharging:
         for sink in self.sinks:
             sink.write(charges, epoch)
         if self.quarantine_path is not None:
-            bad.dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(
+            bad.distinct().write.mode("overwrite").parquet(
                 os.path.join(self.quarantine_path, f"epoch={epoch}")
             )
 

@@ -140,12 +140,12 @@ class MicroBatchCharging:
         pend_s = (
             store.read("pending_searches", prev, PENDING_SEARCH_SCHEMA)
             .unionByName(fresh_s)
-            .dropDuplicates(["partition", "offset"])
+            .distinct()
         )
         pend_e = (
             store.read("pending_exposures", prev, PENDING_EXPOSE_SCHEMA)
             .unionByName(fresh_e)
-            .dropDuplicates(["partition", "offset"])
+            .distinct()
         )
         if final:
             top = pend_s.select("batch").unionByName(pend_e.select("batch")).agg(F.max("batch")).first()[0]
@@ -193,7 +193,7 @@ class MicroBatchCharging:
             q = bad.select(*QUARANTINE_SCHEMA.fieldNames())
             if late is not None:
                 q = q.unionByName(late)
-            q.dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(
+            q.distinct().write.mode("overwrite").parquet(
                 os.path.join(self.quarantine_path, f"epoch={epoch}")
             )
 
