@@ -13,9 +13,9 @@ state. Closed batches are charged exactly as the table job charges them:
   survivors of their own batch and the next.
 
 State handed from one micro-batch to the next (snapshots, see
-``SnapshotStore``): the last closed batch's number, its searches and its
-surviving sids; parsed records of batches still open; the latest arrival
-time seen. Each is bounded by one batch plus ``lateness_ms`` of traffic.
+``SnapshotStore``): the last closed batch's number and its surviving sids;
+parsed searches of that batch and of the batches still open (one table);
+parsed exposures of open batches; the latest arrival time seen. Each is bounded by one batch plus ``lateness_ms`` of traffic.
 """
 
 from __future__ import annotations
@@ -106,8 +106,7 @@ class MicroBatchCharging:
     def __call__(self, records: DataFrame, epoch: int) -> None:
         self.process(records, epoch)
 
-    def _parse(self, records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        lines = kafka_lines(records)
+    def _parse_lines(self, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         fielded = well_formed(with_fields(lines))
         searches = parse_searches(fielded.where(F.col("topic") == SEARCH_TOPIC), keep=KEEP)
         searches = assign_batch(searches.where(F.col("bid").isNotNull()), batch_ms=self.batch_ms)
@@ -124,7 +123,8 @@ class MicroBatchCharging:
         last_closed = meta["last_closed"] if meta else None
         prev_max = meta["max_arrival"] if meta else None
 
-        lines, searches, exposures, bad = self._parse(records)
+        lines = kafka_lines(records).persist()
+        _, searches, exposures, bad = self._parse_lines(lines)
         new_max = lines.agg(F.max("arrival_ms")).first()[0]
         max_arrival = max([v for v in (prev_max, new_max) if v is not None], default=None)
 
@@ -137,11 +137,12 @@ class MicroBatchCharging:
             late = lines.where(floor_div("arrival_ms", self.batch_ms) <= last_closed).select(
                 "topic", "partition", "offset", "line", F.lit(LATE_ARRIVAL).alias("reason")
             )
-        pend_s = (
-            store.read("pending_searches", prev, PENDING_SEARCH_SCHEMA)
-            .unionByName(fresh_s)
-            .distinct()
-        )
+        kept_s = store.read("searches", prev, PENDING_SEARCH_SCHEMA)
+        if last_closed is None:
+            last_searches, pend_s = kept_s.where(F.lit(False)), kept_s.unionByName(fresh_s).distinct()
+        else:
+            last_searches = kept_s.where(F.col("batch") == last_closed)
+            pend_s = kept_s.where(F.col("batch") > last_closed).unionByName(fresh_s).distinct()
         pend_e = (
             store.read("pending_exposures", prev, PENDING_EXPOSE_SCHEMA)
             .unionByName(fresh_e)
@@ -156,7 +157,6 @@ class MicroBatchCharging:
             close_through = (max_arrival - self.lateness_ms) // self.batch_ms - 1
 
         progressed = close_through is not None and (last_closed is None or close_through > last_closed)
-        last_searches = store.read("last_searches", prev, PENDING_SEARCH_SCHEMA)
         survivors_prev = store.read("survivors", prev, SURVIVOR_SCHEMA)
         if progressed:
             closed_s = pend_s.where(F.col("batch") <= close_through).unionByName(last_searches)
@@ -173,16 +173,16 @@ class MicroBatchCharging:
                 .join(visible, ["sid", "search_batch"], "inner")
                 .select(*CHARGE_COLUMNS, F.col("_expose_batch").alias("batch"))
             )
-            new_last_searches = closed_s.where(F.col("batch") == close_through)
+            new_searches = pend_s.where(F.col("batch") >= close_through)
             new_survivors = kept.where(F.col("batch") == close_through).select("sid", "batch")
-            new_pend_s = pend_s.where(F.col("batch") > close_through)
             new_pend_e = pend_e.where(F.col("batch") > close_through)
             new_last = close_through
         else:
             kept = None
             charges = spark.createDataFrame([], with_field(CHARGE_SCHEMA, "batch", T.LongType()))
-            new_last_searches, new_survivors = last_searches, survivors_prev
-            new_pend_s, new_pend_e, new_last = pend_s, pend_e, last_closed
+            new_searches = last_searches.unionByName(pend_s)
+            new_survivors = survivors_prev
+            new_pend_e, new_last = pend_e, last_closed
 
         charges = charges.persist()
         for sink in self.sinks:
@@ -197,12 +197,12 @@ class MicroBatchCharging:
                 os.path.join(self.quarantine_path, f"epoch={epoch}")
             )
 
-        store.write(new_pend_s, "pending_searches", epoch)
+        store.write(new_searches, "searches", epoch)
         store.write(new_pend_e, "pending_exposures", epoch)
-        store.write(new_last_searches, "last_searches", epoch)
         store.write(new_survivors, "survivors", epoch)
         store.write(spark.createDataFrame([(new_last, max_arrival)], META_SCHEMA), "meta", epoch)
         charges.unpersist()
+        lines.unpersist()
         if kept is not None:
             kept.unpersist()
         store.prune(before=epoch - 1)
