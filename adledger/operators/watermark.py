@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adledger.functions import floor_div
 from adledger.schema import HORIZON_MS
 
-SLICE_MS = 1_000
+SLICE_MS = 100
 
 
 def flag_on_time(
