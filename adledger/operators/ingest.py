@@ -76,11 +76,15 @@ def _strict(value: Column, on_error: str, what: str) -> Column:
     return F.coalesce(value, F.raise_error(message).cast(LONG))
 
 
-def search_columns(on_error: str = "quarantine") -> list[Column]:
-    """Typed search columns from ``fields``; ``bid`` is null when not an integer."""
+def search_columns(on_error: str = "quarantine", shift: int = 0) -> list[Column]:
+    """Typed search columns from ``fields``; ``bid`` is null when not an integer.
+
+    ``shift`` is where the search line starts within ``fields``: 0 for a
+    search line, 2 for a charge line (``2``, exposure time, search line).
+    """
     out = []
     for f in SEARCH_FIELDS:
-        text = field(FIELDS, f.position)
+        text = field(FIELDS, f.position + shift)
         if f.parse == "text":
             value = text
         elif f.parse == "lenient":
@@ -109,6 +113,12 @@ def parse_exposures(fielded: DataFrame, keep: tuple[str, ...] = ("partition", "o
     return fielded.select(*keep, *expose_columns(on_error))
 
 
+def charge_columns(on_error: str = "quarantine") -> list[Column]:
+    """Typed charge columns (``expose_ts`` and the 19 search columns) of a charge line."""
+    expose_ts = _strict(integer_or_null(field(FIELDS, 1), LONG), on_error, "expose_ts")
+    return [expose_ts.alias("expose_ts"), *search_columns(on_error, shift=2)]
+
+
 def strict_failure_reason(topic: Column, fields: Column) -> Column:
     """Reason a well-formed record fails its strict field, or null when it passes."""
     bid = integer_or_null(field(fields, 19), LONG)

@@ -27,12 +27,13 @@ from adledger.operators.ingest import (
     BAD_BID,
     BAD_EXPOSE_TS,
     FIELDS,
+    charge_columns,
     expose_columns,
     search_columns,
     with_fields,
 )
 from adledger.plans import inputs
-from adledger.schema import EXPOSE_FIELD_COUNT, SEARCH_FIELD_COUNT
+from adledger.schema import CHARGE_FIELD_COUNT, EXPOSE_FIELD_COUNT, SEARCH_COLUMNS, SEARCH_FIELD_COUNT
 from adledger.sources.archive import drop_rotated_copies, read_log_files
 from adledger.sources.landed import archive_table
 
@@ -68,6 +69,50 @@ def archive_charges(lines: DataFrame) -> DataFrame:
     return event_time_charges(archive_searches(lines), archive_exposures(lines))
 
 
+def logged_charges(lines: DataFrame) -> DataFrame:
+    """Charges the billing service logged: archived 22-field lines, typed.
+
+    Lines whose exposure time or bid is not an integer are left out.
+    """
+    f = _fielded(lines).where(F.size(FIELDS) == CHARGE_FIELD_COUNT)
+    return f.select("path", "line_no", *charge_columns()).where(
+        F.col("expose_ts").isNotNull() & F.col("bid").isNotNull()
+    )
+
+
+def audit_logged_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile logged charges with charges recomputed from the same archive.
+
+    Unit: a distinct search row (19 columns) that the billing service logged
+    a charge for, or that the documented rule charges when recomputed from
+    the archived searches and exposures. ``outcome``: ``match`` when both
+    exist and the earliest logged exposure time equals the recomputed one,
+    ``differ`` when both exist with different times, ``logged_only`` or
+    ``recomputed_only``. Per outcome: ``search_rows``, and ``bid_total``
+    and ``spend`` over those rows (one charge each), the money at stake.
+    Rotated copies of a file repeat lines, which collapse here like other
+    identical rows. The join is on the whole search row, a hash of 19
+    columns that spreads evenly.
+    """
+    lines = archive_table(spark, root)
+    logged = logged_charges(lines).groupBy(*SEARCH_COLUMNS).agg(F.min("expose_ts").alias("_logged"))
+    recomputed = archive_charges(lines).withColumnRenamed("expose_ts", "_recomputed")
+    both = logged.join(recomputed, list(SEARCH_COLUMNS), "full_outer")
+    has_l, has_r = F.col("_logged").isNotNull(), F.col("_recomputed").isNotNull()
+    outcome = (
+        F.when(has_l & has_r & (F.col("_logged") == F.col("_recomputed")), "match")
+        .when(has_l & has_r, "differ")
+        .when(has_l, "logged_only")
+        .otherwise("recomputed_only")
+    )
+    total = F.sum(F.col("bid").cast("decimal(38,0)"))
+    return both.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("search_rows"),
+        total.cast("long").alias("bid_total"),
+        (total / 1000).cast("double").alias("spend"),
+    )
+
+
 def backfill_charges_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """Charges of the archived day held in the landing folder's ``archive_lines`` table."""
     return archive_charges(archive_table(spark, root))
@@ -105,3 +150,28 @@ FROM (SELECT DISTINCT {inputs.SEARCH_COLUMNS_SQL} FROM searches) s
 JOIN exposures e ON s.sid = e.sid AND e.expose_ts >= s.ts AND CAST(e.expose_ts AS HUGEINT) - s.ts <= 20000
 GROUP BY ALL
 """
+
+AUDIT_LOGGED_CHARGES_SQL = f"""
+WITH a AS (SELECT *, {inputs.fields_sql('value')} AS f FROM archive_lines),
+searches AS (
+  SELECT {inputs.search_select_sql()} FROM a
+  WHERE len(f) = 20 AND {inputs.integer_sql('f[20]', 'BIGINT')} IS NOT NULL),
+exposures AS (
+  SELECT f[2] AS sid, {inputs.integer_sql('f[3]', 'BIGINT')} AS expose_ts FROM a
+  WHERE len(f) = 4 AND {inputs.integer_sql('f[3]', 'BIGINT')} IS NOT NULL),
+recomputed AS (
+  SELECT min(e.expose_ts) AS r, {', '.join('s.' + c for c in inputs.SEARCH_COLUMNS_SQL.split(', '))}
+  FROM (SELECT DISTINCT {inputs.SEARCH_COLUMNS_SQL} FROM searches) s
+  JOIN exposures e ON s.sid = e.sid AND e.expose_ts >= s.ts AND CAST(e.expose_ts AS HUGEINT) - s.ts <= 20000
+  GROUP BY ALL),
+c AS (SELECT list_slice(f, 3, 22) AS sf, {inputs.integer_sql('f[2]', 'BIGINT')} AS l FROM a WHERE len(f) = 22),
+logged AS (
+  SELECT {inputs.search_select_sql().replace('f[', 'sf[')}, min(l) AS l FROM c
+  WHERE l IS NOT NULL AND {inputs.integer_sql('sf[20]', 'BIGINT')} IS NOT NULL GROUP BY ALL),
+j AS (SELECT * FROM logged FULL OUTER JOIN recomputed USING ({inputs.SEARCH_COLUMNS_SQL}))
+SELECT CASE WHEN l IS NOT NULL AND r IS NOT NULL AND l = r THEN 'match'
+            WHEN l IS NOT NULL AND r IS NOT NULL THEN 'differ'
+            WHEN l IS NOT NULL THEN 'logged_only' ELSE 'recomputed_only' END AS outcome,
+       count(*) AS search_rows, sum(bid) AS bid_total, sum(bid) / 1000.0 AS spend
+FROM j GROUP BY 1
+"""

@@ -51,6 +51,32 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return inputs.quarantined(spark, root)
 
 
+def quarantine_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined records per topic, reason and UTC arrival hour.
+
+    A feed that starts writing bad numbers shows up as a jump in one hour;
+    ``share`` is the quarantined fraction of that topic's distinct records
+    arriving in the hour. Both counts come from one pass over distinct
+    records, map-side combined.
+    """
+    lines = inputs.well_formed_lines(topic_records(spark, root)).select(
+        "topic", "partition", "offset", "arrival_ms",
+        strict_failure_reason(F.col("topic"), F.col(FIELDS)).alias("reason"),
+    ).distinct()
+    hour = F.timestamp_millis(F.col("arrival_ms") - F.pmod(F.col("arrival_ms"), F.lit(3_600_000)))
+    all_records = kafka_lines(topic_records(spark, root).select("topic", "partition", "offset", "value", "timestamp"))
+    per_hour = (
+        all_records.select("topic", "partition", "offset", "arrival_ms").distinct()
+        .groupBy("topic", hour.alias("hour")).agg(F.count(F.lit(1)).alias("_records"))
+    )
+    bad = lines.where(F.col("reason").isNotNull()).groupBy("topic", "reason", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("quarantined")
+    )
+    return bad.join(per_hour, ["topic", "hour"], "left").select(
+        "topic", "reason", "hour", "quarantined", (F.col("quarantined") / F.col("_records")).alias("share")
+    )
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: raw rows, distinct records, and how each record was accounted for.
 
@@ -327,3 +353,11 @@ SELECT s."partition", s."offset",
 FROM searches s LEFT JOIN t ON s."partition" = t."partition" AND s."offset" = t."offset"
 GROUP BY 1, 2
 """
+QUARANTINE_BY_HOUR_SQL = _CLASSIFIED_SQL + """,
+hours AS (SELECT topic, make_timestamp((arrival_ms - arrival_ms % 3600000) * 1000) AS hour, count(*) AS n
+          FROM all_lines GROUP BY 1, 2),
+q AS (SELECT b.topic, b.reason, make_timestamp((f.arrival_ms - f.arrival_ms % 3600000) * 1000) AS hour
+      FROM bad b JOIN formed f USING (topic, "partition", "offset") WHERE b.reason IS NOT NULL)
+SELECT q.topic, q.reason, q.hour, count(*) AS quarantined, count(*) / any_value(h.n) AS share
+FROM q JOIN hours h USING (topic, hour) GROUP BY 1, 2, 3
+"""

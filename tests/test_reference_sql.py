@@ -48,6 +48,8 @@ CASES = {
         spend.repeat_exposure_rate_by_publisher, spend.REPEAT_EXPOSURE_RATE_BY_PUBLISHER_SQL),
     "backfill_charges_from_archive": (
         backfill.backfill_charges_from_archive, backfill.BACKFILL_CHARGES_FROM_ARCHIVE_SQL),
+    "audit_logged_charges": (backfill.audit_logged_charges, backfill.AUDIT_LOGGED_CHARGES_SQL),
+    "quarantine_by_hour": (ingest_reports.quarantine_by_hour, ingest_reports.QUARANTINE_BY_HOUR_SQL),
 }
 
 
