@@ -73,3 +73,20 @@ def visible_batches(survivors: DataFrame, window_batches: int = 2, name: str = "
         .withColumn(name, F.col("batch") - F.col("_lag"))
         .drop("_lag")
     )
+
+
+def slide_searches(searches: DataFrame, window_batches: int = 2, name: str = "visible_batch") -> DataFrame:
+    """Each search once per batch whose processing can see it: ``b .. b+window-1``.
+
+    The live job's sliding window (20 s long, 10 s step) in integer form.
+    Joining these rows with the survivors on ``(sid, visible_batch)`` gives
+    the same matches as ``visible_batches``; the charging rule uses that
+    mirror form because it copies the narrow survivor rows instead of the
+    wide search rows.
+    """
+    offsets = F.sequence(F.lit(0), F.lit(window_batches - 1))
+    return (
+        searches.withColumn("_lag", F.explode(offsets))
+        .withColumn(name, F.col("batch") + F.col("_lag"))
+        .drop("_lag")
+    )

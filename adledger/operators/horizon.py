@@ -29,21 +29,31 @@ def _exposure_buckets(exposures: DataFrame, horizon_ms: int, time_col: str = "ex
     ).drop("_own")
 
 
-def pairs_within_horizon(searches: DataFrame, exposures: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
+def pairs_within_horizon(searches: DataFrame, exposures: DataFrame, horizon_ms: int = HORIZON_MS,
+                         distinct_inputs: bool = False) -> DataFrame:
     """Every (search, exposure) pair with equal sid and the exposure in the interval.
 
     Inputs must hold ``sid``/``ts`` and ``sid``/``expose_ts``; other columns
     are carried. Each pair appears once: a search has one bucket, and an
     exposure's two keys are distinct.
+
+    With ``distinct_inputs``, repeated input rows (redelivered copies, equal
+    in every column) are removed inside the join's ``(sid, bucket)``
+    partitioning, so each side is shuffled once.
     """
     s = searches.withColumn("_bucket", floor_div("ts", horizon_ms))
-    e = _exposure_buckets(exposures, horizon_ms).withColumnRenamed("sid", "_esid")
+    e = _exposure_buckets(exposures, horizon_ms)
+    if distinct_inputs:
+        s = s.repartition("sid", "_bucket").distinct()
+        e = e.repartition("sid", "_bucket").distinct()
+    e = e.withColumnRenamed("sid", "_esid").withColumnRenamed("_bucket", "_ebucket")
     joined = s.join(
         e,
-        (s["sid"] == e["_esid"]) & (s["_bucket"] == e["_bucket"]) & within_horizon(s["ts"], e["expose_ts"], horizon_ms),
+        (s["sid"] == e["_esid"]) & (s["_bucket"] == e["_ebucket"])
+        & within_horizon(s["ts"], e["expose_ts"], horizon_ms),
         "inner",
     )
-    return joined.drop("_bucket", "_esid")
+    return joined.drop("_bucket", "_esid", "_ebucket")
 
 
 def earliest_exposure_within_horizon(

@@ -27,13 +27,13 @@ def suppress_repeats_report(spark: SparkSession, root: str) -> DataFrame:
 
 def join_within_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Every search/exposure record pair of one sid with the exposure within 20 s after."""
-    s = inputs.searches(spark, root).select(
+    s = inputs.searches(spark, root, distinct_records=False).select(
         F.col("partition").alias("search_partition"), F.col("offset").alias("search_offset"), "sid", "ts"
     )
-    e = inputs.exposures(spark, root).select(
+    e = inputs.exposures(spark, root, distinct_records=False).select(
         F.col("partition").alias("expose_partition"), F.col("offset").alias("expose_offset"), "sid", "expose_ts"
     )
-    return pairs_within_horizon(s, e).select(
+    return pairs_within_horizon(s, e, distinct_inputs=True).select(
         "search_partition", "search_offset", "expose_partition", "expose_offset", "sid", "ts", "expose_ts"
     )
 

@@ -71,3 +71,20 @@ def test_extreme_times_do_not_overflow(spark):
     exposures = exposures_df(spark, [expose_row("x", top, 3), expose_row("y", -top - 1, 4), expose_row("y", top, 5)])
     got = {(r["sid"], r["expose_ts"]) for r in event_time_charges(searches, exposures).collect()}
     assert got == {("x", top), ("y", -top - 1)}
+
+
+def test_sliding_searches_equal_expanded_survivors(spark):
+    from adledger.operators.batches import assign_batch, slide_searches, visible_batches
+    from adledger.operators.charges import surviving_exposures
+
+    searches, exposures = _inputs(spark)
+    survivors = surviving_exposures(exposures)
+    s = assign_batch(searches.select("sid", "ts", "arrival_ms"))
+    slid = slide_searches(s).join(
+        survivors.withColumnRenamed("batch", "visible_batch"), ["sid", "visible_batch"]
+    ).select("sid", "ts", "expose_ts")
+    mirrored = s.withColumnRenamed("batch", "search_batch").join(
+        visible_batches(survivors), ["sid", "search_batch"]
+    ).select("sid", "ts", "expose_ts")
+    assert sorted(slid.collect()) == sorted(mirrored.collect())
+    assert slid.count() == 12
