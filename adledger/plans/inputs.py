@@ -6,8 +6,9 @@ filtering commute): the dedup shuffle then carries only well-formed, typed,
 column-pruned rows. Because copies are equal, ``distinct()`` over those rows
 is the same as deduplicating on the record key, and it plans as a hash
 aggregate with map-side partial dedup (``dropDuplicates`` on a key would
-keep ``first()`` of each string column, which needs a sort-based aggregate). Consumers that only take a minimum over exposures, or
-collapse identical search rows anyway, skip the dedup and its shuffle.
+keep ``first()`` of each string column, which needs a sort-based
+aggregate). Consumers that only take a minimum over exposures, or collapse
+identical search rows anyway, skip the dedup and its shuffle.
 """
 
 from __future__ import annotations

@@ -75,7 +75,7 @@ class LogLanding:
             F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.first("arrival_ms").alias("arrival_ms")
         )
         marked = per_record.join(marks, ["topic", "partition"], "left")
-        fresh = F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))
+        fresh = F.col("offset").isNull() | F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))
         fielded = with_fields(marked.withColumn("_fresh", fresh))
         formed = F.size(FIELDS) == F.coalesce(expected_field_count(F.col("topic")), F.lit(-1))
         reason = strict_failure_reason(F.col("topic"), F.col(FIELDS))
