@@ -81,8 +81,9 @@ def earliest_exposure_within_horizon(
     record after the earliest one (equal when two records share the earliest
     time), so ``second_expose_ts`` within the interval means the search was
     exposed at least twice. Each exposure carries its successor (``lead``),
-    and the running minimum is taken over ``(time, successor)`` pairs so that
-    among tied earliest records the one whose successor is the tie wins.
+    and the running minimum is taken over ``(time, has no successor,
+    successor)`` so that among tied earliest records one with a successor
+    (the tie itself) wins.
     """
     search_side = searches.select(
         F.col("sid"),
@@ -96,8 +97,14 @@ def earliest_exposure_within_horizon(
     if with_second:
         in_bucket = Window.partitionBy("sid", "_bucket").orderBy("expose_ts")
         bucketed = bucketed.withColumn("_succ", F.lead("expose_ts").over(in_bucket))
-        search_side = search_side.withColumn("_e", F.lit(None).cast("struct<e:bigint,n:bigint>"))
-        expose_value = F.struct(F.col("expose_ts").alias("e"), F.col("_succ").alias("n"))
+        search_side = search_side.withColumn("_e", F.lit(None).cast("struct<e:bigint,last:int,n:bigint>"))
+        # ``last`` puts records that have a successor first among equal times
+        # (a null successor would otherwise sort first).
+        expose_value = F.struct(
+            F.col("expose_ts").alias("e"),
+            F.col("_succ").isNull().cast("int").alias("last"),
+            F.col("_succ").alias("n"),
+        )
     else:
         expose_value = F.col("expose_ts")
     expose_side = bucketed.select(

@@ -44,6 +44,7 @@ from adledger.schema import (
     SEARCH_FIELDS,
     SEARCH_TOPIC,
 )
+from adledger.session import checkpoint_dir
 from adledger.sources.topics import kafka_lines
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
@@ -206,8 +207,13 @@ def run_event_time_charging(records: DataFrame, checkpoint: str, sinks: Sequence
 
 
 def start_event_time_charging(spark: SparkSession, servers: str, search_topic: str, expose_topic: str,
-                              charge_topic: str, checkpoint: str, lateness_ms: int = HORIZON_MS):
-    """The live job: subscribe to both topics, publish charge lines to ``charge_topic``."""
+                              charge_topic: str, checkpoint: str | None = None, lateness_ms: int = HORIZON_MS):
+    """The live job: subscribe to both topics, publish charge lines to ``charge_topic``.
+
+    ``checkpoint`` defaults to a folder under the session's shared
+    ``spark.checkpoint.dir``.
+    """
+    checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "event_time_charging")
     records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
     return run_event_time_charging(records, checkpoint, [ChargeTopic(servers, charge_topic)], lateness_ms=lateness_ms)
 

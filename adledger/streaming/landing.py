@@ -32,7 +32,9 @@ from adledger.operators.ingest import (
     with_fields,
 )
 from adledger.schema import EXPOSE_TOPIC, SEARCH_TOPIC
+from adledger.session import checkpoint_dir
 from adledger.sources.topics import kafka_lines
+from adledger.streaming.sources import canonical_topics, read_kafka
 from adledger.streaming.store import SnapshotStore
 
 KEEP = ("partition", "offset", "arrival_ms")
@@ -137,3 +139,15 @@ def run_log_landing(records: DataFrame, checkpoint: str, out_root: str, trigger:
         .start()
     )
     return query, handler
+
+
+def start_log_landing(spark: SparkSession, servers: str, search_topic: str, expose_topic: str, out_root: str,
+                      checkpoint: str | None = None):
+    """The live landing job: both topics into typed tables under ``out_root``.
+
+    ``checkpoint`` defaults to a folder under the session's shared
+    ``spark.checkpoint.dir``.
+    """
+    checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "log_landing")
+    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
+    return run_log_landing(records, checkpoint, out_root)

@@ -40,6 +40,7 @@ from adledger.schema import (
     SEARCH_TOPIC,
     with_field,
 )
+from adledger.session import checkpoint_dir
 from adledger.sources.topics import kafka_lines
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
@@ -248,9 +249,14 @@ def start_micro_batch_charging(
     search_topic: str,
     expose_topic: str,
     charge_topic: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     lateness_ms: int = BATCH_MS,
 ):
-    """The live job: subscribe to both topics, publish charge lines to ``charge_topic``."""
+    """The live job: subscribe to both topics, publish charge lines to ``charge_topic``.
+
+    ``checkpoint`` defaults to a folder under the session's shared
+    ``spark.checkpoint.dir``.
+    """
+    checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "micro_batch_charging")
     records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
     return run_micro_batch_charging(records, checkpoint, [ChargeTopic(servers, charge_topic)], lateness_ms=lateness_ms)

@@ -7,7 +7,7 @@ bucket crossings and overflow likely.
 from collections import Counter
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from adledger.operators.charges import event_time_charges
@@ -53,7 +53,8 @@ def test_event_time_rule_matches_brute_force(spark, searches, exposures):
     assert got == want
 
 
-@SETTINGS
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@example(searches=[("a", 0)], exposures=[("a", 0), ("a", 0)])
 @given(searches=rows_st, exposures=rows_st)
 def test_second_exposure_matches_brute_force(spark, searches, exposures):
     s = searches_df(spark, [search_row(sid, t, i) for i, (sid, t) in enumerate(searches)])
