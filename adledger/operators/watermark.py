@@ -6,10 +6,12 @@ allowed lateness. This is the rule the event-time streaming job applies
 before matching, and the rule by which it reports exposures as dropped.
 
 The running maximum over arrival order is computed without a global sort:
-arrival time is cut into slices; one small aggregate gives each slice's
-maximum and a window over those (one row per topic and slice) the maximum
-of all earlier slices; inside a slice, a range window over arrival time
-gives the maximum of strictly earlier arrivals. ``prior`` carries the
+arrival time is cut into 100 ms slices; small aggregates give each slice's
+and each minute's maximum, and windows over those give the maximum of all
+earlier slices (within the minute, then over earlier minutes); inside a
+slice, a range window over arrival time gives the maximum of strictly
+earlier arrivals. No window holds more than one slice of records, 600
+slices, or one row per minute of the time span. ``prior`` carries the
 maxima of earlier micro-batches into a streaming batch.
 """
 
@@ -22,6 +24,7 @@ from adledger.functions import floor_div
 from adledger.schema import HORIZON_MS
 
 SLICE_MS = 100
+COARSE_MS = 60_000
 
 
 def flag_on_time(
@@ -37,9 +40,7 @@ def flag_on_time(
     all of ``events``.
     """
     sliced = events.withColumn("_slice", floor_div("arrival_ms", slice_ms))
-    per_slice = sliced.groupBy("topic", "_slice").agg(F.max("event_ms").alias("_smax"))
-    earlier_slices = Window.partitionBy("topic").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_slice.select("topic", "_slice", F.max("_smax").over(earlier_slices).alias("_before"))
+    before = _earlier_slices_max(sliced, slice_ms)
     earlier_in_slice = (
         Window.partitionBy("topic", "_slice").orderBy("arrival_ms").rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -59,6 +60,29 @@ def flag_on_time(
     )
 
 
+def _earlier_slices_max(sliced: DataFrame, slice_ms: int) -> DataFrame:
+    """``topic, _slice, _before``: greatest event time of all earlier slices.
+
+    Two levels keep every window small: slices within a coarse period (at
+    most ``COARSE_MS / slice_ms`` rows per group), then coarse periods per
+    topic (one row per period of the time span).
+    """
+    per_slice = (
+        sliced.groupBy("topic", "_slice")
+        .agg(F.max("event_ms").alias("_smax"))
+        .withColumn("_coarse", floor_div("_slice", max(1, COARSE_MS // slice_ms)))
+    )
+    earlier = Window.unboundedPreceding, -1
+    in_coarse = Window.partitionBy("topic", "_coarse").orderBy("_slice").rowsBetween(*earlier)
+    per_slice = per_slice.withColumn("_in", F.max("_smax").over(in_coarse))
+    per_coarse = per_slice.groupBy("topic", "_coarse").agg(F.max("_smax").alias("_cmax"))
+    coarse_order = Window.partitionBy("topic").orderBy("_coarse").rowsBetween(*earlier)
+    per_coarse = per_coarse.select("topic", "_coarse", F.max("_cmax").over(coarse_order).alias("_out"))
+    return per_slice.join(per_coarse, ["topic", "_coarse"]).select(
+        "topic", "_slice", F.greatest("_in", "_out").alias("_before")
+    )
+
+
 def topic_maxima(events: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """``topic, max_event_ms`` over ``events`` and ``prior``: one row per topic."""
     current = events.groupBy("topic").agg(F.max("event_ms").alias("max_event_ms"))

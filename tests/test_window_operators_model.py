@@ -33,14 +33,18 @@ def test_latest_search_matches_brute_force(spark, searches, exposures):
     assert got == want
 
 
-arrivals = st.integers(min_value=0, max_value=3_000)
+arrivals = st.one_of(
+    st.integers(min_value=0, max_value=3_000),
+    st.sampled_from([59_999, 60_000, 60_001, 119_999, 120_000, 180_050, 600_000]),
+)
 events = st.integers(min_value=-60_000, max_value=60_000)
 
 
 @SETTINGS
 @example(rows=[("s", 100, 50_000), ("s", 100, 0), ("s", 101, 29_999), ("s", 101, 30_000)], split=0)
+@example(rows=[("s", 59_999, 90_000), ("s", 60_001, 69_999), ("e", 120_000, 5), ("s", 180_050, 70_000)], split=60_000)
 @given(rows=st.lists(st.tuples(st.sampled_from(["s", "e"]), arrivals, events), max_size=14),
-       split=st.integers(min_value=0, max_value=3_000))
+       split=st.integers(min_value=0, max_value=200_000))
 def test_on_time_flags_match_brute_force(spark, rows, split):
     """Flags over one batch equal flags over two batches split at an arrival
     time, with the first batch's maxima carried into the second."""
