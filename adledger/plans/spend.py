@@ -124,6 +124,50 @@ def charge_delay_quantiles_approx(spark: SparkSession, root: str, accuracy: int
     )
 
 
+DAY_MS = 86_400_000
+
+
+def publisher_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher and UTC day of exposure: both charging rules side by side.
+
+    ``micro_*`` columns count the deployed rule's charges (repeated search
+    rows each time), ``event_*`` columns the documented rule's, and
+    ``spend_delta`` is micro minus event spend: what a publisher would be
+    billed differently, for disputes. Both sides are pre-aggregated per key
+    before they meet, so the union and final sum move one row per key and
+    task.
+    """
+    zero = F.lit(0).cast("long")
+    day = truncate_ms("expose_ts", DAY_MS).cast("date").alias("day")
+
+    def side(charges: DataFrame, prefix: str) -> DataFrame:
+        agg = charges.select("tid", day, "bid").groupBy("tid", "day").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("bid").cast("decimal(38,0)")).alias("b")
+        )
+        cols = {"micro_charges": zero, "micro_bid_total": zero.cast("decimal(38,0)"),
+                "event_charges": zero, "event_bid_total": zero.cast("decimal(38,0)")}
+        cols[f"{prefix}_charges"] = F.col("n")
+        cols[f"{prefix}_bid_total"] = F.col("b")
+        return agg.select("tid", "day", *[c.alias(k) for k, c in cols.items()])
+
+    both = side(micro_charges(spark, root), "micro").unionByName(side(event_charges(spark, root), "event"))
+    totals = both.groupBy("tid", "day").agg(
+        F.sum("micro_charges").alias("micro_charges"),
+        F.sum("micro_bid_total").alias("_mb"),
+        F.sum("event_charges").alias("event_charges"),
+        F.sum("event_bid_total").alias("_eb"),
+    )
+    return totals.select(
+        "tid",
+        "day",
+        "micro_charges",
+        (F.col("_mb") / 1000).cast("double").alias("micro_spend"),
+        "event_charges",
+        (F.col("_eb") / 1000).cast("double").alias("event_spend"),
+        ((F.col("_mb") - F.col("_eb")) / 1000).cast("double").alias("spend_delta"),
+    )
+
+
 def delivery_funnel_by_slot(spark: SparkSession, root: str) -> DataFrame:
     """Per ad slot: searches, searches exposed within 20 s, micro-batch charges, rate.
 
@@ -225,3 +269,14 @@ SELECT tid, count(*) AS exposed, count(*) FILTER (WHERE n >= 2) AS repeated,
        count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
 FROM units GROUP BY tid
 """
+PUBLISHER_RECONCILIATION_SQL = _WITH + """,
+days AS (
+  SELECT tid, CAST(make_timestamp((expose_ts - ((expose_ts % 86400000) + 86400000) % 86400000) * 1000) AS DATE)
+         AS day, 1 AS m, bid AS mb, 0 AS e, 0 AS eb FROM micro_charges
+  UNION ALL
+  SELECT tid, CAST(make_timestamp((expose_ts - ((expose_ts % 86400000) + 86400000) % 86400000) * 1000) AS DATE),
+         0, 0, 1, bid FROM event_charges)
+SELECT tid, day, sum(m) AS micro_charges, sum(mb) / 1000.0 AS micro_spend, sum(e) AS event_charges,
+       sum(eb) / 1000.0 AS event_spend, (sum(mb) - sum(eb)) / 1000.0 AS spend_delta
+FROM days GROUP BY 1, 2
+"""

@@ -50,6 +50,7 @@ CASES = {
         backfill.backfill_charges_from_archive, backfill.BACKFILL_CHARGES_FROM_ARCHIVE_SQL),
     "audit_logged_charges": (backfill.audit_logged_charges, backfill.AUDIT_LOGGED_CHARGES_SQL),
     "quarantine_by_hour": (ingest_reports.quarantine_by_hour, ingest_reports.QUARANTINE_BY_HOUR_SQL),
+    "publisher_reconciliation": (spend.publisher_reconciliation, spend.PUBLISHER_RECONCILIATION_SQL),
 }
 
 
