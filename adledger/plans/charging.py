@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from adledger.functions import charge_line
 from adledger.operators.batches import assign_batch, dedup_in_batch, suppress_repeats
-from adledger.operators.charges import event_time_charges, micro_batch_charges
+from adledger.operators.charges import (
+    batched_searches,
+    charge_survivors,
+    event_time_charges,
+    micro_batch_charges,
+    surviving_exposures,
+)
 from adledger.operators.horizon import latest_search_within_horizon, pairs_within_horizon
 from adledger.plans import inputs
 from adledger.schema import SEARCH_COLUMNS
@@ -139,31 +145,33 @@ def late_exposures_behind_watermark(spark: SparkSession, root: str) -> DataFrame
 def batch_volume_report(spark: SparkSession, root: str) -> DataFrame:
     """Per 10 s arrival batch: searches, exposures, surviving sids and charges.
 
-    The four per-batch counts are unioned and summed rather than outer
-    joined: one shuffle of at most one row per batch and task.
+    The searches and survivors counted are the very DataFrames the charge
+    join consumes, so their shuffles are computed once and reused. The four
+    per-batch counts are unioned and summed rather than outer joined: one
+    shuffle of at most one row per batch and task.
     """
     zero = F.lit(0).cast("long")
+    cols = ["searches", "exposures", "survivors", "charges"]
 
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        agg = df.groupBy("batch").agg(F.count(F.lit(1)).alias(name))
-        cols = ["searches", "exposures", "survivors", "charges"]
+    def counts(df: DataFrame, batch: str, name: str) -> DataFrame:
+        agg = df.groupBy(F.col(batch).alias("batch")).agg(F.count(F.lit(1)).alias(name))
         return agg.select("batch", *[F.col(c) if c == name else zero.alias(c) for c in cols])
 
-    s = assign_batch(inputs.searches(spark, root).select("arrival_ms"))
-    e = assign_batch(inputs.exposures(spark, root).select("sid", "expose_ts", "arrival_ms"))
-    survivors = suppress_repeats(dedup_in_batch(e))
-    charges = micro_charges(spark, root, with_batch=True)
+    searches = batched_searches(inputs.searches(spark, root, distinct_records=False),
+                                record_key=("partition", "offset"))
+    survivors = surviving_exposures(inputs.exposures(spark, root, distinct_records=False))
+    exposures = assign_batch(inputs.exposures(spark, root).select("arrival_ms"))
+    charges = charge_survivors(searches, survivors, with_batch=True)
     return (
-        counts(s, "searches")
-        .unionByName(counts(e, "exposures"))
-        .unionByName(counts(survivors, "survivors"))
-        .unionByName(counts(charges, "charges"))
+        counts(searches, "search_batch", "searches")
+        .unionByName(counts(exposures, "batch", "exposures"))
+        .unionByName(counts(survivors, "batch", "survivors"))
+        .unionByName(counts(charges, "batch", "charges"))
         .groupBy("batch")
-        .agg(*[F.sum(c).alias(c) for c in ["searches", "exposures", "survivors", "charges"]])
+        .agg(*[F.sum(c).alias(c) for c in cols])
     )
 
 
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above; see ``inputs.INPUTS_SQL``.
 
