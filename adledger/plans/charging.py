@@ -15,10 +15,10 @@ from adledger.operators.charges import (
     surviving_exposures,
 )
 from adledger.operators.horizon import latest_search_within_horizon, pairs_within_horizon
+from adledger.operators.watermark import late_exposures, parsed_events
 from adledger.plans import inputs
 from adledger.schema import SEARCH_COLUMNS
 from adledger.sources.landed import topic_records
-from adledger.streaming.event_time import late_exposures, parsed_events
 
 
 def dedup_in_batch_report(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from adledger.operators.ingest import (
     tag_log_type,
     with_fields,
 )
+from adledger.operators.watermark import plausible
 from adledger.plans import inputs
 from adledger.schema import EXPOSE_TOPIC, LENIENT_FIELDS, SEARCH_COLUMNS, SEARCH_TOPIC
 from adledger.sources.landed import archive_table, topic_records
@@ -160,14 +161,13 @@ def _lag(event_ms: str = "event_ms") -> F.Column:
     return F.col("arrival_ms").cast("decimal(21,0)") - F.col(event_ms).cast("decimal(21,0)")
 
 
-MAX_EARLY_MS = 86_400_000  # event time more than a day before arrival
-MAX_AHEAD_MS = 600_000  # event time more than ten minutes after arrival
-
-
 def implausible_times(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed records whose event time is far from arrival (zero, seconds, bad clocks)."""
-    lag = _lag()
-    return _event_times(spark, root).where((lag > MAX_EARLY_MS) | (lag < -MAX_AHEAD_MS))
+    """Parsed records whose event time is far from arrival (zero, seconds, bad clocks).
+
+    Implausible means more than a day before arrival or more than ten
+    minutes after it, the rule the event-time job quarantines by.
+    """
+    return _event_times(spark, root).where(~plausible())
 
 
 # Upper bounds (exclusive) of the arrival-lag buckets, in milliseconds.

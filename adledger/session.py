@@ -32,7 +32,7 @@ ADAPTIVE = {
 def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
     """Apply the settings above where the session does not set them yet."""
     for key, value in {**REQUIRED, **ADAPTIVE, **(overrides or {})}.items():
-        if key in REQUIRED or overrides and key in overrides:
+        if key in REQUIRED or (overrides is not None and key in overrides):
             spark.conf.set(key, value)
         elif spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

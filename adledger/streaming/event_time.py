@@ -34,8 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators.horizon import earliest_exposure_within_horizon
-from adledger.operators.ingest import parse_exposures, parse_searches, quarantine, well_formed, with_fields
-from adledger.operators.watermark import flag_on_time, topic_maxima
+from adledger.operators.watermark import flag_on_time, parsed_events, topic_maxima
 from adledger.schema import (
     CHARGE_COLUMNS,
     EXPOSE_TOPIC,
@@ -45,71 +44,13 @@ from adledger.schema import (
     SEARCH_TOPIC,
 )
 from adledger.session import checkpoint_dir
-from adledger.sources.topics import kafka_lines
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
 from adledger.streaming.store import SnapshotStore
 
-KEEP = ("topic", "partition", "offset", "line", "arrival_ms")
-MAX_EARLY_MS = 86_400_000
-MAX_AHEAD_MS = 600_000
-IMPLAUSIBLE_TIME = "implausible_time"
-
 ROW_SCHEMA = T.StructType([T.StructField(f.name, f.dtype) for f in SEARCH_FIELDS])
 EXPOSURE_SCHEMA = T.StructType([T.StructField("sid", T.StringType()), T.StructField("expose_ts", T.LongType())])
 MAXIMA_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("max_event_ms", T.LongType())])
-LATE_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("sid", T.StringType()),
-        T.StructField("expose_ts", T.LongType()),
-        T.StructField("arrival_ms", T.LongType()),
-        T.StructField("watermark_ms", T.LongType()),
-    ]
-)
-
-
-def plausible(event: str = "event_ms", arrival: str = "arrival_ms") -> F.Column:
-    lag = F.col(arrival).cast("decimal(21,0)") - F.col(event).cast("decimal(21,0)")
-    return (lag <= MAX_EARLY_MS) & (lag >= -MAX_AHEAD_MS)
-
-
-def parsed_events(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(searches, exposures, quarantine) of a batch of Kafka records.
-
-    Searches and exposures carry ``topic, partition, offset, arrival_ms,
-    event_ms`` and are plausible; the quarantine lists strict-field failures
-    and implausible times with a reason.
-    """
-    fielded = well_formed(with_fields(kafka_lines(records)))
-    searches = (
-        parse_searches(fielded.where(F.col("topic") == SEARCH_TOPIC), keep=KEEP)
-        .where(F.col("bid").isNotNull())
-        .withColumn("event_ms", F.col("ts"))
-    )
-    exposures = (
-        parse_exposures(fielded.where(F.col("topic") == EXPOSE_TOPIC), keep=KEEP)
-        .where(F.col("expose_ts").isNotNull())
-        .withColumn("event_ms", F.col("expose_ts"))
-    )
-    implausible = (
-        searches.select(*KEEP, "event_ms").unionByName(exposures.select(*KEEP, "event_ms"))
-        .where(~plausible())
-        .select("topic", "partition", "offset", "line", F.lit(IMPLAUSIBLE_TIME).alias("reason"))
-    )
-    bad = quarantine(fielded).unionByName(implausible)
-    return searches.where(plausible()), exposures.where(plausible()), bad
-
-
-def late_exposures(searches: DataFrame, exposures: DataFrame, lateness_ms: int = HORIZON_MS,
-                   prior: DataFrame | None = None) -> DataFrame:
-    """Exposures the event-time job drops as late, with the watermark they missed."""
-    cols = ["topic", "partition", "offset", "sid", "event_ms", "arrival_ms"]
-    flagged = flag_on_time(searches.select(*cols).unionByName(exposures.select(*cols)), lateness_ms, prior)
-    return flagged.where((F.col("topic") == EXPOSE_TOPIC) & ~F.col("on_time")).select(
-        "partition", "offset", "sid", F.col("event_ms").alias("expose_ts"), "arrival_ms", "watermark_ms"
-    )
 
 
 class EventTimeCharging:

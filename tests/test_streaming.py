@@ -202,3 +202,28 @@ def test_micro_batch_lateness_only_delays(spark, tmp_path, lateness_ms):
         handler.process(spark.createDataFrame(g, KAFKA_SCHEMA), i)
     handler.drain(spark, KAFKA_SCHEMA)
     assert charge_keys(table.read(spark)) == charge_keys(table_charges(spark, groups))
+
+
+def test_micro_batch_out_of_order_within_lateness(spark, tmp_path):
+    """Records of one batch split across micro-batches (as across partitions)
+    are still charged exactly when the lateness covers the disorder."""
+    groups = scenario()
+    flat = [r for g in groups for r in g]
+    # Deliver in three micro-batches whose arrival ranges overlap by up to 8 s.
+    by_time = sorted(flat, key=lambda r: r[5])
+    parts = [[], [], []]
+    for r in by_time:
+        t = (r[5].timestamp() * 1000) - BASE
+        parts[0 if t < 12_000 else 1 if t < 30_000 else 2].append(r)
+    late = [r for r in parts[1] if (r[5].timestamp() * 1000) - BASE < 20_000][:2]
+    parts[1] = [r for r in parts[1] if r not in late]
+    parts[2] = late + parts[2]
+    table = ChargeTable(str(tmp_path / "c"))
+    handler = MicroBatchCharging(str(tmp_path / "state"), [table], quarantine_path=str(tmp_path / "q"),
+                                 lateness_ms=20_000)
+    for i, rows in enumerate(parts):
+        handler.process(spark.createDataFrame(rows, KAFKA_SCHEMA), i)
+    handler.drain(spark, KAFKA_SCHEMA)
+    assert late
+    assert charge_keys(table.read(spark)) == charge_keys(table_charges(spark, groups))
+    assert spark.read.parquet(str(tmp_path / "q")).where("reason = 'late_arrival'").count() == 0
