@@ -134,15 +134,23 @@ def earliest_exposure_within_horizon(
 def latest_search_within_horizon(
     exposures: DataFrame, searches: DataFrame, horizon_ms: int = HORIZON_MS
 ) -> DataFrame:
-    """Each exposure with ``in_interval``: some search of its sid has it in its interval.
-
-    The mirror of ``earliest_exposure_within_horizon``: ascending time,
-    searches first on ties, a running ``max`` of search time gives the latest
-    search at or before each exposure. Exposures keep all their columns.
-    Searches of bucket ``b`` are copied to ``b + 1`` here (searches reach
-    forward), so each exposure needs one bucket.
+    """Each exposure with ``in_interval`` and ``earliest_in_interval``.
+
+    ``in_interval``: some search of its sid has it in its interval.
+    ``earliest_in_interval``: for some such search, no exposure of the sid
+    falls in the interval earlier (exposures at the same time all count as
+    earliest). Exposures keep all their columns.
+
+    The mirror of ``earliest_exposure_within_horizon``: per ``(sid,
+    bucket)``, ordered by time, a running ``max`` gives the latest search at
+    or before the exposure (``s``) and the latest exposure strictly before it
+    (``p``). The exposure is in an interval when ``s`` is within the horizon,
+    and earliest in one exactly when also ``s > p``. Searches, and exposures
+    as predecessors only, are copied into the next bucket, so each target
+    exposure needs one bucket.
     """
     own = floor_div("ts", horizon_ms)
+    row_type = exposures.select(F.struct(*exposures.columns)).schema[0].dataType
     search_side = (
         searches.select("sid", "ts")
         .withColumn("_own", own)
@@ -150,27 +158,38 @@ def latest_search_within_horizon(
             "sid",
             F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_bucket"),
             F.col("ts").alias("_t"),
-            F.lit(0).alias("_kind"),
             F.col("ts").alias("_s"),
-            F.lit(None).cast(exposures.select(F.struct(*exposures.columns)).schema[0].dataType).alias("_row"),
+            F.lit(None).cast("long").alias("_p"),
+            F.lit(None).cast(row_type).alias("_row"),
         )
     )
-    expose_side = exposures.select(
-        "sid",
-        floor_div("expose_ts", horizon_ms).alias("_bucket"),
-        F.col("expose_ts").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_s"),
-        F.struct(*exposures.columns).alias("_row"),
-    )
-    earlier_first = (
-        Window.partitionBy("sid", "_bucket")
-        .orderBy(F.col("_t").asc(), F.col("_kind").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = exposures.columns
+    expose_side = (
+        exposures.withColumn("_own", floor_div("expose_ts", horizon_ms))
+        .withColumn("_bucket", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
+        .select(
+            "sid",
+            "_bucket",
+            F.col("expose_ts").alias("_t"),
+            F.lit(None).cast("long").alias("_s"),
+            F.col("expose_ts").alias("_p"),
+            F.when(F.col("_bucket") == F.col("_own"), F.struct(*columns)).alias("_row"),
+        )
     )
+    # Ordered by the time as a decimal: the "strictly earlier" frame bound
+    # subtracts 1, which must not overflow at the smallest 64-bit time.
+    by_time = Window.partitionBy("sid", "_bucket").orderBy(F.col("_t").cast("decimal(20,0)"))
     return (
         search_side.unionByName(expose_side)
-        .withColumn("_prev", F.max("_s").over(earlier_first))
-        .where(F.col("_kind") == 1)
-        .select("_row.*", within_horizon(F.col("_prev"), F.col("_row.expose_ts"), horizon_ms).alias("in_interval"))
+        .withColumn("_last_search", F.max("_s").over(by_time.rangeBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_prev_expose", F.max("_p").over(by_time.rangeBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("_row").isNotNull())
+        .select(
+            "_row.*",
+            within_horizon(F.col("_last_search"), F.col("_row.expose_ts"), horizon_ms).alias("in_interval"),
+            (
+                within_horizon(F.col("_last_search"), F.col("_row.expose_ts"), horizon_ms)
+                & (F.col("_prev_expose").isNull() | (F.col("_prev_expose") < F.col("_last_search")))
+            ).alias("earliest_in_interval"),
+        )
     )

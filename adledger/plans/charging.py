@@ -104,24 +104,21 @@ def compare_charge_modes(spark: SparkSession, root: str) -> DataFrame:
 def uncharged_exposure_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Why each parsed exposure was or was not charged under the documented rule.
 
-    ``charged``: it is the earliest exposure in some search's interval (ties
-    all count), found by a semi join of (sid, expose_ts) against the charges;
-    ``repeat``: inside an interval, from a time-bucketed window; otherwise
-    ``no_search``/``late``/``early`` from each sid's earliest search, joined
-    on sid (one summary row per sid; a hot sid's exposures are split across
-    tasks by adaptive skew-join handling).
+    ``charged``: the earliest exposure in some search's interval (ties all
+    count); ``repeat``: inside an interval but not earliest. Both come from
+    one time-bucketed window over searches and exposures (no pairs, no
+    second evaluation of the rule). Otherwise ``no_search``/``late``/
+    ``early`` from each sid's earliest search, joined on sid: one summary
+    row per sid, and a hot sid's exposures are split across tasks by
+    adaptive skew-join handling.
     """
     searches = inputs.searches(spark, root, distinct_records=False).select("sid", "ts")
     exposures = inputs.exposures(spark, root).select("partition", "offset", "sid", "expose_ts")
-    charged = event_time_charges(
-        inputs.searches(spark, root, distinct_records=False),
-        inputs.exposures(spark, root, distinct_records=False),
-    ).select("sid", "expose_ts").distinct().withColumn("_charged", F.lit(True))
     first_search = searches.groupBy("sid").agg(F.min("ts").alias("_first_ts"))
     located = latest_search_within_horizon(exposures, searches)
-    joined = located.join(charged, ["sid", "expose_ts"], "left").join(first_search, ["sid"], "left")
+    joined = located.join(first_search, ["sid"], "left")
     reason = (
-        F.when(F.col("_charged"), "charged")
+        F.when(F.col("earliest_in_interval"), "charged")
         .when(F.col("in_interval"), "repeat")
         .when(F.col("_first_ts").isNull(), "no_search")
         .when(F.col("_first_ts") <= F.col("expose_ts"), "late")

@@ -18,6 +18,7 @@ SETTINGS = settings(max_examples=40, deadline=None, suppress_health_check=[Healt
 
 @SETTINGS
 @example(searches=[("a", 0)], exposures=[("a", 0), ("a", 20_000), ("a", 20_001), ("a", -1)])
+@example(searches=[("a", 0), ("a", 15_000)], exposures=[("a", 10_000), ("a", 19_000), ("a", 19_000), ("a", 30_000)])
 @given(searches=st.lists(st.tuples(st.sampled_from(SIDS), times), max_size=10),
        exposures=st.lists(st.tuples(st.sampled_from(SIDS), times), max_size=10))
 def test_latest_search_matches_brute_force(spark, searches, exposures):
@@ -25,9 +26,18 @@ def test_latest_search_matches_brute_force(spark, searches, exposures):
     if not searches:
         s = s.where("false")
     e = exposures_df(spark, [expose_row(sid, t, i) for i, (sid, t) in enumerate(exposures)])
-    got = {r["offset"]: r["in_interval"] for r in latest_search_within_horizon(e, s).collect()}
+    got = {r["offset"] - 0: (r["in_interval"], r["earliest_in_interval"])
+           for r in latest_search_within_horizon(e, s).collect()}
+
+    def earliest(sid, t):
+        return any(
+            sa == sid and ts <= t <= ts + 20_000
+            and not any(sb == sid and ts <= u < t for sb, u in exposures)
+            for sa, ts in searches
+        )
+
     want = {
-        i: any(sa == sid and ts <= t <= ts + 20_000 for sa, ts in searches)
+        i: (any(sa == sid and ts <= t <= ts + 20_000 for sa, ts in searches), earliest(sid, t))
         for i, (sid, t) in enumerate(exposures)
     }
     assert got == want
