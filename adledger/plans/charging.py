@@ -86,12 +86,14 @@ def publish_charge_lines(spark: SparkSession, root: str) -> DataFrame:
 def compare_charge_modes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct search rows counted by how the two charging rules' outcomes differ.
 
-    The two sides are joined on the whole search row; a hash of 19 columns
-    spreads evenly.
+    Both rules' charges are tagged and unioned, then reduced per whole
+    search row with one aggregate (map-side combined), instead of a full
+    outer join of the two sides.
     """
-    micro = micro_charges(spark, root).groupBy(*SEARCH_COLUMNS).agg(F.min("expose_ts").alias("_m"))
-    event = event_charges(spark, root).withColumnRenamed("expose_ts", "_e")
-    both = micro.join(event, list(SEARCH_COLUMNS), "full_outer")
+    none = F.lit(None).cast("long")
+    micro = micro_charges(spark, root).select(*SEARCH_COLUMNS, F.col("expose_ts").alias("_m"), none.alias("_e"))
+    event = event_charges(spark, root).select(*SEARCH_COLUMNS, none.alias("_m"), F.col("expose_ts").alias("_e"))
+    both = micro.unionByName(event).groupBy(*SEARCH_COLUMNS).agg(F.min("_m").alias("_m"), F.min("_e").alias("_e"))
     outcome = (
         F.when(F.col("_m").isNotNull() & F.col("_e").isNotNull() & (F.col("_m") == F.col("_e")), "same")
         .when(F.col("_m").isNotNull() & F.col("_e").isNotNull(), "differ")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import floor_div, parse_tags, within_horizon
+from adledger.operators.charges import batched_searches, charge_survivors, surviving_exposures
 from adledger.operators.horizon import earliest_exposure_within_horizon
 from adledger.plans import inputs
 from adledger.plans.charging import event_charges, micro_charges
@@ -171,17 +172,22 @@ def publisher_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def delivery_funnel_by_slot(spark: SparkSession, root: str) -> DataFrame:
     """Per ad slot: searches, searches exposed within 20 s, micro-batch charges, rate.
 
-    ``exposed`` comes from the same time-bucketed window as the documented
-    rule, kept per search record (no collapse), so no join back to the
-    searches is needed; the three per-slot counts are unioned and summed.
+    All three counts start from the same deduplicated search records (the
+    micro-batch join's input), so that shuffle is shared. ``exposed`` comes
+    from the time-bucketed window of the documented rule, kept per search
+    record (no collapse), so no join back to the searches is needed; the
+    three per-slot counts are unioned and summed.
     """
-    searches = inputs.searches(spark, root)
+    searches = batched_searches(inputs.searches(spark, root, distinct_records=False),
+                                record_key=("partition", "offset"))
+    exposures = inputs.exposures(spark, root, distinct_records=False)
     exposed = earliest_exposure_within_horizon(
         searches.select(*SEARCH_COLUMNS),
-        inputs.exposures(spark, root, distinct_records=False).select("sid", "expose_ts"),
+        exposures.select("sid", "expose_ts"),
         ["slot_code", "sid", "ts"],
         distinct_searches=False,
     )
+    charges = charge_survivors(searches, surviving_exposures(exposures))
     zero = F.lit(0).cast("long")
     parts = (
         searches.groupBy("slot_code").agg(F.count(F.lit(1)).alias("searches"))
@@ -191,7 +197,7 @@ def delivery_funnel_by_slot(spark: SparkSession, root: str) -> DataFrame:
             .select("slot_code", zero.alias("searches"), "exposed", zero.alias("charges"))
         )
         .unionByName(
-            micro_charges(spark, root).groupBy("slot_code").agg(F.count(F.lit(1)).alias("charges"))
+            charges.groupBy("slot_code").agg(F.count(F.lit(1)).alias("charges"))
             .select("slot_code", zero.alias("searches"), zero.alias("exposed"), "charges")
         )
     )
