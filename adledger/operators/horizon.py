@@ -63,6 +63,7 @@ def earliest_exposure_within_horizon(
     horizon_ms: int = HORIZON_MS,
     distinct_searches: bool = True,
     with_second: bool = False,
+    exposure_key: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each search with the least exposure time in its interval, if any.
 
@@ -83,7 +84,10 @@ def earliest_exposure_within_horizon(
     exposed at least twice. Each exposure carries its successor (``lead``),
     and the running minimum is taken over ``(time, has no successor,
     successor)`` so that among tied earliest records one with a successor
-    (the tie itself) wins.
+    (the tie itself) wins. Both sides are then hash-partitioned by ``(sid,
+    bucket)`` before the union, which keeps that partitioning, so each side
+    is shuffled once; ``exposure_key`` (e.g. ``("partition", "offset")``)
+    removes redelivered exposure records inside that same partitioning.
     """
     search_side = searches.select(
         F.col("sid"),
@@ -93,8 +97,12 @@ def earliest_exposure_within_horizon(
         F.struct(*payload).alias("_row"),
         F.lit(None).cast("long").alias("_e"),
     )
-    bucketed = _exposure_buckets(exposures.select("sid", "expose_ts"), horizon_ms)
+    bucketed = _exposure_buckets(exposures.select("sid", "expose_ts", *exposure_key), horizon_ms)
     if with_second:
+        bucketed = bucketed.repartition("sid", "_bucket")
+        if exposure_key:
+            bucketed = bucketed.distinct()
+        search_side = search_side.repartition("sid", "_bucket")
         in_bucket = Window.partitionBy("sid", "_bucket").orderBy("expose_ts")
         bucketed = bucketed.withColumn("_succ", F.lead("expose_ts").over(in_bucket))
         search_side = search_side.withColumn("_e", F.lit(None).cast("struct<e:bigint,last:int,n:bigint>"))

@@ -211,9 +211,10 @@ def repeat_exposure_rate_by_publisher(spark: SparkSession, root: str) -> DataFra
     """Per publisher: exposed distinct search rows, and those exposed twice or more within 20 s."""
     units = earliest_exposure_within_horizon(
         inputs.searches(spark, root, distinct_records=False).select(*SEARCH_COLUMNS),
-        inputs.exposures(spark, root).select("sid", "expose_ts"),
+        inputs.exposures(spark, root, distinct_records=False).select("partition", "offset", "sid", "expose_ts"),
         list(SEARCH_COLUMNS),
         with_second=True,
+        exposure_key=("partition", "offset"),
     )
     repeated = within_horizon(F.col("ts"), F.col("second_expose_ts"), HORIZON_MS)
     return (
