@@ -74,14 +74,24 @@ class EventTimeCharging:
         prev = epoch - 1 if epoch > 0 else None
         maxima = store.read("maxima", prev, MAXIMA_SCHEMA).persist()
 
+        # Every branch below reads this micro-batch; keep it rather than fetch
+        # it from the source again for each.
+        records = records.persist()
         searches, exposures, bad = parsed_events(records)
-        cols = ["topic", "partition", "offset", "event_ms", "arrival_ms"]
-        events = searches.select(*cols).unionByName(exposures.select(*cols))
-        flagged = flag_on_time(events, self.lateness_ms, maxima).where("on_time").select("topic", "partition", "offset")
-        on_time_s = searches.join(flagged.where(F.col("topic") == SEARCH_TOPIC), ["topic", "partition", "offset"],
-                                  "left_semi").select(*SEARCH_COLUMNS)
-        on_time_e = exposures.join(flagged.where(F.col("topic") == EXPOSE_TOPIC), ["topic", "partition", "offset"],
-                                   "left_semi").select("sid", "expose_ts")
+        # One row per parsed record, its typed payload carried along, parsed
+        # once for the several passes below.
+        cols = ["topic", "event_ms", "arrival_ms"]
+        events = (
+            searches.select(*cols, F.struct(*SEARCH_COLUMNS).alias("_search"), F.lit(None).cast("string").alias("_sid"))
+            .unionByName(exposures.select(*cols, F.lit(None).cast(ROW_SCHEMA).alias("_search"),
+                                          F.col("sid").alias("_sid")))
+            .persist()
+        )
+        flagged = flag_on_time(events, self.lateness_ms, maxima).where("on_time").persist()
+        on_time_s = flagged.where(F.col("topic") == SEARCH_TOPIC).select("_search.*")
+        on_time_e = flagged.where(F.col("topic") == EXPOSE_TOPIC).select(
+            F.col("_sid").alias("sid"), F.col("event_ms").alias("expose_ts")
+        )
         new_maxima = topic_maxima(events, maxima).persist()
         marks = {r["topic"]: r["max_event_ms"] for r in new_maxima.collect()}
         ws, we = marks.get(SEARCH_TOPIC), marks.get(EXPOSE_TOPIC)
@@ -91,6 +101,7 @@ class EventTimeCharging:
             store.read("pending_searches", prev, ROW_SCHEMA)
             .unionByName(on_time_s.join(emitted, list(SEARCH_COLUMNS), "left_anti"))
             .distinct()
+            .persist()
         )
         kept_e = store.read("exposures", prev, EXPOSURE_SCHEMA).unionByName(on_time_e).persist()
         matched = earliest_exposure_within_horizon(pending, kept_e, list(SEARCH_COLUMNS), self.horizon_ms)
@@ -121,7 +132,7 @@ class EventTimeCharging:
         store.write(retained, "exposures", epoch)
         store.write(remembered, "emitted", epoch)
         store.write(new_maxima, "maxima", epoch)
-        for df in (charges, kept_e, new_maxima, maxima):
+        for df in (charges, kept_e, pending, flagged, new_maxima, maxima, events, records):
             df.unpersist()
         store.prune(before=epoch - 1)
         self.last_epoch = epoch
