@@ -144,10 +144,12 @@ class MicroBatchCharging:
         else:
             last_searches = kept_s.where(F.col("batch") == last_closed)
             pend_s = kept_s.where(F.col("batch") > last_closed).unionByName(fresh_s).distinct()
+        pend_s = pend_s.persist()
         pend_e = (
             store.read("pending_exposures", prev, PENDING_EXPOSE_SCHEMA)
             .unionByName(fresh_e)
             .distinct()
+            .persist()
         )
         if final:
             top = pend_s.select("batch").unionByName(pend_e.select("batch")).agg(F.max("batch")).first()[0]
@@ -202,8 +204,8 @@ class MicroBatchCharging:
         store.write(new_pend_e, "pending_exposures", epoch)
         store.write(new_survivors, "survivors", epoch)
         store.write(spark.createDataFrame([(new_last, max_arrival)], META_SCHEMA), "meta", epoch)
-        charges.unpersist()
-        lines.unpersist()
+        for df in (charges, lines, pend_s, pend_e):
+            df.unpersist()
         if kept is not None:
             kept.unpersist()
         store.prune(before=epoch - 1)
