@@ -49,3 +49,27 @@ def test_event_time_rule_has_one_exchange_per_input_side(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+EXCHANGE_BUDGET = {
+    charging.charges_micro_batch: 4,
+    charging.join_within_horizon: 2,
+    charging.uncharged_exposure_reasons: 4,
+    charging.compare_charge_modes: 7,
+    spend.repeat_exposure_rate_by_publisher: 3,
+    ingest_reports.ingest_searches: 1,
+    backfill.backfill_charges_from_archive: 1,
+}
+
+
+@pytest.mark.parametrize("query", list(EXCHANGE_BUDGET), ids=lambda q: q.__name__)
+def test_shuffle_count_stays_within_budget(spark, query):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(query(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange")
+    assert exchanges <= EXCHANGE_BUDGET[query], plan
