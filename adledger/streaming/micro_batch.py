@@ -107,14 +107,14 @@ class MicroBatchCharging:
     def __call__(self, records: DataFrame, epoch: int) -> None:
         self.process(records, epoch)
 
-    def _parse_lines(self, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    def _parse_lines(self, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         fielded = well_formed(with_fields(lines))
         searches = parse_searches(fielded.where(F.col("topic") == SEARCH_TOPIC), keep=KEEP)
         searches = assign_batch(searches.where(F.col("bid").isNotNull()), batch_ms=self.batch_ms)
         exposures = parse_exposures(fielded.where(F.col("topic") == EXPOSE_TOPIC), keep=KEEP)
         exposures = assign_batch(exposures.where(F.col("expose_ts").isNotNull()), batch_ms=self.batch_ms)
         bad = quarantine(fielded)
-        return lines, searches, exposures, bad
+        return searches, exposures, bad
 
     def process(self, records: DataFrame, epoch: int, final: bool = False) -> None:
         spark = records.sparkSession
@@ -125,10 +125,11 @@ class MicroBatchCharging:
         prev_max = meta["max_arrival"] if meta else None
 
         lines = kafka_lines(records).persist()
-        _, searches, exposures, bad = self._parse_lines(lines)
+        searches, exposures, bad = self._parse_lines(lines)
         new_max = lines.agg(F.max("arrival_ms")).first()[0]
         max_arrival = max([v for v in (prev_max, new_max) if v is not None], default=None)
 
+        # Records of batches already closed can no longer be charged.
         if last_closed is None:
             fresh_s, fresh_e = searches, exposures
             late = None
@@ -151,6 +152,7 @@ class MicroBatchCharging:
             .distinct()
             .persist()
         )
+        # A batch closes once records have arrived lateness_ms past its end.
         if final:
             top = pend_s.select("batch").unionByName(pend_e.select("batch")).agg(F.max("batch")).first()[0]
             close_through = top if top is not None else last_closed
@@ -164,6 +166,8 @@ class MicroBatchCharging:
         if progressed:
             closed_s = pend_s.where(F.col("batch") <= close_through).unionByName(last_searches)
             closed_e = pend_e.where(F.col("batch") <= close_through)
+            # The last closed batch's survivors seed the suppression runs; they
+            # are dropped from the result, having been charged already.
             seeds = survivors_prev.select("sid", "batch", F.lit(None).cast("long").alias("expose_ts"))
             deduped = dedup_in_batch(closed_e.select("sid", "batch", "expose_ts")).drop("exposures")
             kept = suppress_repeats(deduped.unionByName(seeds))
