@@ -151,9 +151,10 @@ def tag_log_type(line: Column | str) -> Column:
     )
 
 
-def lenient_fallback_flags(fielded: DataFrame) -> DataFrame:
+def lenient_fallback_columns() -> list[Column]:
     """One boolean column per lenient search field: true when its text fell back."""
-    return fielded.select(
-        *[integer_or_null(field(FIELDS, f.position), f.dtype).isNull().alias(f.name) for f in SEARCH_FIELDS
-          if f.parse == "lenient"]
-    )
+    return [
+        integer_or_null(field(FIELDS, f.position), f.dtype).isNull().alias(f.name)
+        for f in SEARCH_FIELDS
+        if f.parse == "lenient"
+    ]

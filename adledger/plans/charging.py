@@ -115,7 +115,7 @@ def uncharged_exposure_reasons(spark: SparkSession, root: str) -> DataFrame:
     adaptive skew-join handling.
     """
     searches = inputs.searches(spark, root, distinct_records=False).select("sid", "ts")
-    exposures = inputs.exposures(spark, root).select("partition", "offset", "sid", "expose_ts")
+    exposures = inputs.exposures(spark, root, columns=("sid", "expose_ts"))
     first_search = searches.groupBy("sid").agg(F.min("ts").alias("_first_ts"))
     located = latest_search_within_horizon(exposures, searches)
     joined = located.join(first_search, ["sid"], "left")
@@ -159,7 +159,7 @@ def batch_volume_report(spark: SparkSession, root: str) -> DataFrame:
     searches = batched_searches(inputs.searches(spark, root, distinct_records=False),
                                 record_key=("partition", "offset"))
     survivors = surviving_exposures(inputs.exposures(spark, root, distinct_records=False))
-    exposures = assign_batch(inputs.exposures(spark, root).select("arrival_ms"))
+    exposures = assign_batch(inputs.exposures(spark, root, columns=("arrival_ms",)))
     charges = charge_survivors(searches, survivors, with_batch=True)
     return (
         counts(searches, "search_batch", "searches")

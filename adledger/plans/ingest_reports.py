@@ -9,7 +9,7 @@ from adledger.functions import parse_tags, search_line
 from adledger.operators.ingest import (
     FIELDS,
     expected_field_count,
-    lenient_fallback_flags,
+    lenient_fallback_columns,
     strict_failure_reason,
     tag_log_type,
     with_fields,
@@ -81,20 +81,23 @@ def quarantine_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: raw rows, distinct records, and how each record was accounted for.
 
-    One pass: records are grouped by their key (copies counted, map-side
-    combined), each record is classified once, and the per-topic totals are
-    a second, tiny aggregation. ``records = wrong_field_count + quarantined +
-    ingested`` holds by construction.
+    One pass: each row is classified where it is read, rows are grouped by
+    record key and fate (copies counted, map-side combined; no line text is
+    shuffled), and the per-topic totals are a second, tiny aggregation.
+    ``records = wrong_field_count + quarantined + ingested`` holds by
+    construction.
     """
     lines = kafka_lines(topic_records(spark, root).select("topic", "partition", "offset", "value", "timestamp"))
-    per_record = lines.groupBy("topic", "partition", "offset", "line").agg(F.count(F.lit(1)).alias("copies"))
-    fielded = with_fields(per_record)
+    fielded = with_fields(lines)
     formed = F.size(FIELDS) == F.coalesce(expected_field_count(F.col("topic")), F.lit(-1))
     reason = strict_failure_reason(F.col("topic"), F.col(FIELDS))
-    classified = fielded.select(
-        "topic",
-        "copies",
-        F.when(~formed, "wrong_field_count").when(reason.isNotNull(), "quarantined").otherwise("ingested").alias("fate"),
+    fate = F.when(~formed, "wrong_field_count").when(reason.isNotNull(), "quarantined").otherwise("ingested")
+    # Copies are equal, so each row is classified before the shuffle and
+    # only the record key and its fate travel.
+    classified = (
+        fielded.select("topic", "partition", "offset", fate.alias("fate"))
+        .groupBy("topic", "partition", "offset", "fate")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     return classified.groupBy("topic").agg(
         F.sum("copies").alias("rows"),
@@ -139,18 +142,19 @@ def lenient_default_report(spark: SparkSession, root: str) -> DataFrame:
     All eight counters come from one global aggregation (partial per task,
     one tiny merge), then are unpivoted, so all eight rows are always present.
     """
-    searches = inputs.searches(spark, root, keep=("partition", "offset", FIELDS))
-    flags = lenient_fallback_flags(searches.select("partition", "offset", FIELDS))
+    fielded = inputs.searches(spark, root, distinct_records=False, keep=("partition", "offset", FIELDS))
+    # Flags are computed before the record dedup, so only keys and booleans shuffle.
+    flags = fielded.select("partition", "offset", *lenient_fallback_columns()).distinct()
     totals = flags.agg(*[F.count(F.when(F.col(f.name), 1)).alias(f.name) for f in LENIENT_FIELDS])
     stacked = ", ".join(f"'{f.name}', `{f.name}`" for f in LENIENT_FIELDS)
     return totals.selectExpr(f"stack({len(LENIENT_FIELDS)}, {stacked}) as (column_name, fallback_rows)")
 
 
 def _event_times(spark: SparkSession, root: str) -> DataFrame:
-    s = inputs.searches(spark, root).select(
+    s = inputs.searches(spark, root, columns=("ts", "arrival_ms")).select(
         F.lit(SEARCH_TOPIC).alias("topic"), "partition", "offset", F.col("ts").alias("event_ms"), "arrival_ms"
     )
-    e = inputs.exposures(spark, root).select(
+    e = inputs.exposures(spark, root, columns=("expose_ts", "arrival_ms")).select(
         F.lit(EXPOSE_TOPIC).alias("topic"), "partition", "offset", F.col("expose_ts").alias("event_ms"), "arrival_ms"
     )
     return s.unionByName(e)
@@ -204,7 +208,9 @@ def tag_log_types(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_tag_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each ingested search's targeting tags as (tag type, tag id) pairs."""
-    return inputs.searches(spark, root).select("partition", "offset", parse_tags("tag_ids").alias("tags"))
+    return inputs.searches(spark, root, columns=("tag_ids",)).select(
+        "partition", "offset", parse_tags("tag_ids").alias("tags")
+    )
 
 
 def shared_sid_searches(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +236,7 @@ def top_exposed_sids(spark: SparkSession, root: str, top: int = TOP_SIDS) -> Dat
     Counting is map-side combined; the top ``top`` are taken per task and
     merged (take-ordered), so only ``top`` rows per task reach the final step.
     """
-    counts = inputs.exposures(spark, root).groupBy("sid").agg(F.count(F.lit(1)).alias("exposures"))
+    counts = inputs.exposures(spark, root, columns=("sid",)).groupBy("sid").agg(F.count(F.lit(1)).alias("exposures"))
     order = [F.col("exposures").desc(), F.col("sid").asc()]
     best = counts.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "sid", "exposures")

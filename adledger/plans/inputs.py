@@ -42,18 +42,29 @@ def well_formed_lines(records: DataFrame) -> DataFrame:
 
 
 def searches(spark: SparkSession, root: str, distinct_records: bool = True, on_error: str = "quarantine",
-             keep: tuple[str, ...] = KEEP) -> DataFrame:
-    """Ingested searches: well formed, integer bid; one row per record by default."""
+             keep: tuple[str, ...] = KEEP, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Ingested searches: well formed, integer bid; one row per record by default.
+
+    ``columns`` selects the output (the record key ``partition, offset`` is
+    always kept) before the dedup, so its shuffle carries only those.
+    """
     parsed = parse_searches(well_formed_lines(search_records(spark, root)), keep=keep, on_error=on_error)
     parsed = parsed.where(F.col("bid").isNotNull())
+    if columns is not None:
+        parsed = parsed.select("partition", "offset", *[c for c in columns if c not in ("partition", "offset")])
     return parsed.distinct() if distinct_records else parsed
 
 
 def exposures(spark: SparkSession, root: str, distinct_records: bool = True, on_error: str = "quarantine",
-              keep: tuple[str, ...] = KEEP) -> DataFrame:
-    """Ingested exposures: well formed, integer exposure time; one row per record by default."""
+              keep: tuple[str, ...] = KEEP, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Ingested exposures: well formed, integer exposure time; one row per record by default.
+
+    ``columns`` works as for ``searches``.
+    """
     parsed = parse_exposures(well_formed_lines(expose_records(spark, root)), keep=keep, on_error=on_error)
     parsed = parsed.where(F.col("expose_ts").isNotNull())
+    if columns is not None:
+        parsed = parsed.select("partition", "offset", *[c for c in columns if c not in ("partition", "offset")])
     return parsed.distinct() if distinct_records else parsed
 
 
