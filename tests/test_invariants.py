@@ -44,3 +44,19 @@ def test_no_search_record_is_charged_twice_by_the_micro_batch_rule(spark):
     charges = micro_batch_charges(tagged, exposures)
     assert charges.groupBy("request_id").count().where("count > 1").count() == 0
     assert charges.count() == charging.charges_micro_batch(spark, root).count()
+
+
+def test_export_then_ingest_gives_back_the_same_rows(spark):
+    """Parsing each exported search line yields the row it was written from."""
+    from adledger.operators.ingest import parse_searches, well_formed, with_fields
+    from adledger.plans import ingest_reports, inputs
+
+    root = data_root("odd")
+    exported = ingest_reports.export_search_lines(spark, root).select(
+        F.lit("ad-search").alias("topic"), "partition", "offset", "line", F.lit(0).cast("long").alias("arrival_ms")
+    )
+    reparsed = parse_searches(well_formed(with_fields(exported)), keep=("partition", "offset"))
+    original = inputs.searches(spark, root).drop("arrival_ms")
+    assert reparsed.count() == original.count()
+    assert reparsed.exceptAll(original).count() == 0
+    assert original.exceptAll(reparsed).count() == 0
