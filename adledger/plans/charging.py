@@ -226,3 +226,12 @@ parts AS (
 SELECT batch, sum(s) AS searches, sum(e) AS exposures, sum(k) AS survivors, sum(c) AS charges
 FROM parts GROUP BY batch
 """
+LATE_EXPOSURES_BEHIND_WATERMARK_SQL = _WITH + """,
+ev AS (SELECT 'ad-search' AS topic, "partition", "offset", sid, ts AS event_ms, arrival_ms FROM searches
+       UNION ALL SELECT 'ad-expose', "partition", "offset", sid, expose_ts, arrival_ms FROM exposures),
+ok AS (SELECT * FROM ev WHERE CAST(arrival_ms AS HUGEINT) - event_ms BETWEEN -600000 AND 86400000),
+w AS (SELECT *, max(event_ms) OVER (PARTITION BY topic ORDER BY arrival_ms
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM ok)
+SELECT "partition", "offset", sid, event_ms AS expose_ts, arrival_ms, seen - 20000 AS watermark_ms
+FROM w WHERE topic = 'ad-expose' AND seen IS NOT NULL AND CAST(event_ms AS HUGEINT) < CAST(seen AS HUGEINT) - 20000
+"""

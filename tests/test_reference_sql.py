@@ -49,6 +49,8 @@ CASES = {
     "backfill_charges_from_archive": (
         backfill.backfill_charges_from_archive, backfill.BACKFILL_CHARGES_FROM_ARCHIVE_SQL),
     "audit_logged_charges": (backfill.audit_logged_charges, backfill.AUDIT_LOGGED_CHARGES_SQL),
+    "late_exposures_behind_watermark": (
+        charging.late_exposures_behind_watermark, charging.LATE_EXPOSURES_BEHIND_WATERMARK_SQL),
     "quarantine_by_hour": (ingest_reports.quarantine_by_hour, ingest_reports.QUARANTINE_BY_HOUR_SQL),
     "publisher_reconciliation": (spend.publisher_reconciliation, spend.PUBLISHER_RECONCILIATION_SQL),
 }
