@@ -41,14 +41,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank ``(host, rank)`` along ``edges(src, dst, share)`` from ``seeds(host, seed)``."""
+    """Personalised PageRank ``(host, rank)`` along ``edges(src, dst, share)`` from ``seeds(host, seed)``.
+
+    Ranks are scaled so that a host without incoming links has its seed as rank.
+    """
     ranks = seeds.select("host", F.col("seed").alias("rank"))
     if edges.isEmpty():
         return ranks
     for _ in range(PASSES):
         moved = edges.join(ranks, edges["src"] == ranks["host"]).select(F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        held = seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
-        after = stored(moved.union(held).groupBy("host").agg(F.sum("rank").alias("rank")))
+        after = stored(moved.union(seeds.select("host", F.col("seed").alias("rank"))).groupBy("host").agg(F.sum("rank").alias("rank")))
         change = after.join(ranks.withColumnRenamed("rank", "old"), "host", "full").agg(F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0]
         ranks = after
         if (change or 0) < TOLERANCE:
@@ -57,7 +59,7 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def shares(links: DataFrame, src: str, dst: str) -> DataFrame:
-    """Each host's links as shares of all that leave it; a host without links keeps its rank to itself."""
+    """Each host's links as shares of all that leave it."""
     totals = stored(links.groupBy(F.col(src).alias("src")).agg(F.sum("n").alias("total")))
     return stored(links.select(F.col(src).alias("src"), F.col(dst).alias("dst"), "n").join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")))
 
@@ -66,10 +68,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
     """``(page_id, host, path, rule, verdict, trust, distrust)`` per row of ``pages(page_id, url, html)``.
 
     A host's seed is the share of its pages that rules allow or block. Links are
-    the html's absolute addresses on other hosts; relative links stay on the host
-    and count as links to itself. A page without a rule is blocked if its host's
-    distrust is at least ``threshold`` of its trust and distrust together and of
-    the seed of a host half blocked. Null urls and urls without ``://`` have an
+    the html's absolute addresses on other hosts. A page without a rule is blocked
+    if its host's distrust is at least ``threshold`` and above its trust. Null urls and urls without ``://`` have an
     empty host, which is never a seed and is allowed. Repeated rows count each.
     """
     placed = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
@@ -81,10 +81,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
 
     targets = F.regexp_extract_all("html", F.lit(r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"), F.lit(1))
     linked = placed.where("host <> ''").select("host", F.explode(targets).alias("target"))
-    target = F.when(F.col("target").contains("://"), url_host(F.col("target"))).otherwise(F.col("host"))
-    links = stored(linked.select("host", target.alias("target")).where("target <> ''").groupBy("host", "target").agg(F.count("*").alias("n")))
-    if links.where("host <> target").isEmpty():
-        links = links.limit(0)  # ranks stay where they start
+    links = linked.where(F.col("target").contains("://")).select("host", url_host(F.col("target")).alias("target"))
+    links = stored(links.where("target <> '' and target <> host").groupBy("host", "target").agg(F.count("*").alias("n")))
     trust = spread(shares(links, "host", "target"), hosts.select("host", F.col("allow").alias("seed")))
     distrust = spread(shares(links, "target", "host"), hosts.select("host", F.col("block").alias("seed")))
     ranks = stored(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").na.fill(0.0))
@@ -93,7 +91,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
     salted = ranks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     rows = judged.withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)).cast("int"))
     both = rows.join(salted, ["host", "salt"], "left").na.fill(0.0, ["trust", "distrust"])
-    bad = (F.col("distrust") >= threshold * (F.col("trust") + F.col("distrust"))) & (F.col("distrust") >= threshold / 2)
+    bad = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
     return both.select("page_id", "host", "path", "rule", F.coalesce("by_rule", F.when(bad, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")
 
 

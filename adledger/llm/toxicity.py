@@ -130,8 +130,8 @@ def cached_decoder(costs: np.ndarray):
     return lru_cache(maxsize=1 << 16)(lambda span: decode(span, costs))
 
 
-def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS) -> tuple[float, dict[str, float]]:
-    """Log odds of a text without telling words, and what each telling word adds.
+def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS) -> tuple[float, float, dict[str, float]]:
+    """Log odds of a text without telling words, of any text, and what each telling word adds to the latter.
 
     Learned from at most ``fit_rows`` texts per label of ``labelled(text, toxic)``.
     Near copies count once: texts are grouped by the smallest hash of their
@@ -156,7 +156,7 @@ def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS)
     totals = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
-        return (4.0 if bad else -4.0), {}
+        return (4.0 if bad else -4.0), 0.0, {}
     counted = stored(once.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")))
     share, vocabulary = bad / (bad + good), max(counted.count(), 2)
     expected = F.col("n") * share
@@ -166,7 +166,7 @@ def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS)
     telling = counted.where(F.col("t") > expected).where((gain > 2 * math.log(vocabulary)) & (odds > math.log(4)))
     added = {r["word"]: r["odds"] for r in telling.select("word", odds.alias("odds")).collect()}
     without = {r["toxic"]: r["count"] for r in once.where(~F.arrays_overlap("words", F.array(*map(F.lit, added)).cast("array<string>"))).groupBy("toxic").count().collect()}
-    return math.log((without.get(1, 0) + 0.5) / (without.get(0, 0) + 0.5)), added
+    return math.log((without.get(1, 0) + 0.5) / (without.get(0, 0) + 0.5)), math.log(bad / good), added
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -177,12 +177,13 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     that label's side. Whole texts are scored.
     """
     costs = letter_costs(trigram_counts(docs))
-    base, added = word_odds(labelled, costs)
+    without, prior, added = word_odds(labelled, costs)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         decoder = cached_decoder(costs)
-        sums = [base + sum(added[w] for w in set(restored_words(t, decoder)) & added.keys()) for t in texts]
+        told = [set(restored_words(t, decoder)) & added.keys() for t in texts]
+        sums = [prior + sum(added[w] for w in words) if words else without for words in told]
         return pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums], dtype=float)
 
     return docs.withColumn("toxicity", score("text"))
