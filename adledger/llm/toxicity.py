@@ -38,6 +38,8 @@ WORD = re.compile(rf"{LETTER}+")
 #: Symbols of the language model: word edge, a to z, any other letter.
 SYMBOLS = 28
 SIGN_COST = 1.0
+#: A sign that stands for nothing must cost more than a likely letter.
+NOISE_COST = 6.0
 REPEAT_COST = 0.5
 SPACE_COST = 2.0
 #: Labelled texts per label that word odds are learned from.
@@ -82,7 +84,7 @@ def arcs(span: str) -> list[list[tuple[str, float]]]:
         if char in " ._-":
             steps.append([("", 0.0), (" ", SPACE_COST)])
             continue
-        letters = [(c, SIGN_COST) for c in LOOKALIKES[char]] + [("", 2 * SIGN_COST)] if char in LOOKALIKES else [(char, 0.0)]
+        letters = [(c, SIGN_COST) for c in LOOKALIKES[char]] + [("", NOISE_COST)] if char in LOOKALIKES else [(char, 0.0)]
         doubled = [(c * 2, cost + (REPEAT_COST if times > 2 else 0)) for c, cost in letters if c] if times > 1 else []
         single = [(c, cost + (REPEAT_COST if times > 1 else 0)) for c, cost in letters]
         steps.append(single + doubled)
