@@ -26,3 +26,17 @@ def within_horizon(ts: Column | str, expose_ts: Column | str, horizon_ms: int) -
     """``ts <= expose_ts <= ts + horizon_ms`` without overflow; false when either is null."""
     ts, expose_ts = _col(ts), _col(expose_ts)
     return F.coalesce((expose_ts >= ts) & (F.try_subtract(expose_ts, ts) <= horizon_ms), F.lit(False))
+
+
+# Millisecond times whose microsecond value fits a Spark timestamp.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+
+
+def truncate_ms(ms: Column | str, unit_ms: int) -> Column:
+    """Epoch milliseconds truncated to a UTC unit (hour, minute), as a timestamp.
+
+    Times outside Spark's timestamp range give null rather than failing.
+    """
+    bound = MAX_TIMESTAMP_MS - unit_ms
+    kept = F.when(_col(ms).between(-bound, bound), _col(ms))
+    return F.timestamp_millis(floor_div(kept, unit_ms) * unit_ms)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions import floor_div, parse_tags, within_horizon
+from adledger.functions.time import truncate_ms
 from adledger.operators.charges import batched_searches, charge_survivors, surviving_exposures
 from adledger.operators.horizon import earliest_exposure_within_horizon
 from adledger.plans import inputs
@@ -58,18 +59,6 @@ def spend_by_tag(spark: SparkSession, root: str) -> DataFrame:
 
 HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
-# Millisecond times whose microsecond value fits a Spark timestamp.
-MAX_TIMESTAMP_MS = 9_223_372_036_854_775
-
-
-def truncate_ms(ms: Column | str, unit_ms: int) -> Column:
-    """Epoch milliseconds truncated to a UTC unit (hour, minute), as a timestamp.
-
-    Times outside Spark's timestamp range give null rather than failing.
-    """
-    start = floor_div(ms, unit_ms) * unit_ms
-    in_range = F.abs(F.col(ms) if isinstance(ms, str) else ms) <= MAX_TIMESTAMP_MS - unit_ms
-    return F.when(in_range, F.timestamp_millis(start))
 
 
 def hourly_spend_by_publisher(spark: SparkSession, root: str) -> DataFrame:

@@ -121,9 +121,12 @@ class EventTimeCharging:
             )
 
         still_pending = pending.where(~done)
-        keep_from = [v for v in ((we - self.lateness_ms - self.horizon_ms) if we is not None else None,
-                                 (ws - self.lateness_ms) if ws is not None else None) if v is not None]
-        retained = kept_e if final or not keep_from else kept_e.where(F.col("expose_ts") >= min(keep_from))
+        if final or we is None or ws is None:
+            # Until both topics have been seen, any exposure may still meet its search.
+            retained = kept_e
+        else:
+            keep_from = min(we - self.lateness_ms - self.horizon_ms, ws - self.lateness_ms)
+            retained = kept_e.where(F.col("expose_ts") >= keep_from)
         remembered = emitted.unionByName(charges.select(*SEARCH_COLUMNS))
         if ws is not None:
             remembered = remembered.where(F.col("ts").cast("decimal(21,0)") >= ws - self.lateness_ms)

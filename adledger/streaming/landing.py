@@ -73,9 +73,11 @@ class LogLanding:
         marks = store.read("high_offsets", prev, MARK_SCHEMA)
 
         lines = kafka_lines(records)
-        per_record = lines.groupBy("topic", "partition", "offset").agg(
+        # Socket records have no offset, so each of them is a record of its own.
+        alone = F.when(F.col("offset").isNull(), F.monotonically_increasing_id())
+        per_record = lines.withColumn("_alone", alone).groupBy("topic", "partition", "offset", "_alone").agg(
             F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.first("arrival_ms").alias("arrival_ms")
-        )
+        ).drop("_alone")
         marked = per_record.join(marks, ["topic", "partition"], "left")
         fresh = F.col("offset").isNull() | F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))
         fielded = with_fields(marked.withColumn("_fresh", fresh))

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.functions import floor_div
+from adledger.functions.time import truncate_ms
 from adledger.streaming.store import SnapshotStore
 
 MINUTE_MS = 60_000
-MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 class KeyedTotals:
@@ -66,8 +65,7 @@ class KeyedTotals:
 
 
 def _minute():
-    start = floor_div("expose_ts", MINUTE_MS) * MINUTE_MS
-    return F.when(F.abs(F.col("expose_ts")) <= MAX_TIMESTAMP_MS - MINUTE_MS, F.timestamp_millis(start))
+    return truncate_ms("expose_ts", MINUTE_MS)
 
 
 def minute_totals(root: str) -> KeyedTotals:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from adledger.functions.time import truncate_ms
 from adledger.schema import KAFKA_SCHEMA
 from adledger.session import checkpoint_dir, configure
 from adledger.streaming.landing import LogLanding
@@ -56,6 +57,18 @@ def test_landing_keeps_records_without_offsets(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "exposures")).count() == 2
 
 
+def test_landing_keeps_every_record_without_offset_of_one_batch(spark, tmp_path):
+    stamp = dt.datetime(2023, 11, 14, tzinfo=dt.timezone.utc)
+    rows = [(None, f"1\ta\t{i}\tx".encode(), "ad-expose", 0, None, stamp, 0) for i in range(5)]
+    LogLanding(str(tmp_path / "state"), str(tmp_path / "out"))(spark.createDataFrame(rows, KAFKA_SCHEMA), 0)
+    assert spark.read.parquet(str(tmp_path / "out" / "exposures")).count() == 5
+
+
+def test_times_at_the_ends_of_the_range_have_no_hour(spark):
+    times = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (3_600_001,)], "t long")
+    assert [r[0] is None for r in times.select(truncate_ms("t", 3_600_000)).collect()] == [True, True, False]
+
+
 def test_unknown_error_mode_is_rejected():
     from adledger.operators.ingest import search_columns
 

@@ -16,7 +16,7 @@ from adledger.operators.charges import micro_batch_charges
 from adledger.operators.ingest import parse_exposures, parse_searches, well_formed, with_fields
 from adledger.schema import KAFKA_SCHEMA
 from adledger.sources.topics import kafka_lines
-from adledger.streaming.event_time import run_event_time_charging
+from adledger.streaming.event_time import EventTimeCharging, run_event_time_charging
 from adledger.streaming.landing import run_log_landing
 from adledger.streaming.micro_batch import MicroBatchCharging, run_micro_batch_charging
 from adledger.streaming.rollups import plan_totals
@@ -193,6 +193,17 @@ def test_event_time_stream_drops_late_exposure(spark, tmp_path):
     assert got == {("c", 101_000)}
 
 
+def test_event_time_keeps_exposures_until_the_first_search(spark, tmp_path):
+    e = "ad-expose"
+    table = ChargeTable(str(tmp_path / "out"))
+    handler = EventTimeCharging(str(tmp_path / "state"), [table], str(tmp_path / "bad"))
+    early = [record(e, 0, expose_line("a", BASE + 5000), BASE + 5000), record(e, 1, expose_line("z", BASE + 200_000), BASE + 200_000)]
+    handler.process(spark.createDataFrame(early, KAFKA_SCHEMA), 0)
+    handler.process(spark.createDataFrame([record("ad-search", 0, search_line("a", BASE + 1000), BASE + 201_000)], KAFKA_SCHEMA), 1)
+    handler.drain(spark, KAFKA_SCHEMA)
+    assert {(r["sid"], r["expose_ts"] - BASE) for r in table.read(spark).collect()} == {("a", 5000)}
+
+
 @pytest.mark.parametrize("lateness_ms", [0, 10_000])
 def test_micro_batch_lateness_only_delays(spark, tmp_path, lateness_ms):
     groups = scenario()
