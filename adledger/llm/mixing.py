@@ -16,8 +16,9 @@ from adledger.llm.storage import stored, table
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 SEED = 17
-#: Ranks are summed in this many steps per source before single rows are looked at.
-RANK_STEPS = 1 << 16
+#: Ranks are summed in this many steps per source, and the step that fills the target again in as many.
+STEPS = 1 << 8
+RANK_STEPS = STEPS * STEPS
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +52,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     )
 
 
+def filling_step(steps: DataFrame) -> DataFrame:
+    """``(source, edge, before)``: the step in which each source's words pass the wanted number, and the words before it.
+
+    ``steps(source, step, words, wanted, start)`` has at most STEPS rows per source.
+    """
+    upto = F.col("start") + F.sum("words").over(Window.partitionBy("source").orderBy("step"))
+    passed = steps.withColumn("upto", upto).where("upto > wanted")
+    first = passed.groupBy("source").agg(F.min(F.struct("step", (F.col("upto") - F.col("words")).alias("before"))).alias("first"))
+    return first.select(F.col("source").alias("of_source"), F.col("first.step").alias("edge"), F.col("first.before").alias("before"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """``(doc_id, source, text_hash, size, source_size, target, copies, taken)`` per row of ``docs(doc_id, text, source)``.
 
@@ -75,13 +87,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copi
         .withColumn("step", F.least(F.floor(F.col("rank") * RANK_STEPS), F.lit(RANK_STEPS - 1)))
         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
     )
-    steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
     # In each source, one step holds the row at which the remaining target is full.
-    edges = steps.withColumn("upto", upto).where("upto > wanted").groupBy("source").agg(
-        F.min(F.struct("step", (F.col("upto") - F.col("words")).alias("before"))).alias("edge")
-    )
-    edges = stored(edges.select(F.col("source").alias("of_source"), F.col("edge.step").alias("edge"), F.col("edge.before").alias("before")))
+    fine = stored(ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted")))
+    coarse = fine.groupBy("source", F.floor(F.col("step") / STEPS).alias("step")).agg(F.sum("words").alias("words"), F.first("wanted").alias("wanted"))
+    wide = stored(filling_step(coarse.withColumn("start", F.lit(0))))
+    inside = F.col("source").eqNullSafe(F.col("of_source")) & (F.floor(F.col("step") / STEPS) == F.col("edge"))
+    edges = stored(filling_step(fine.join(wide, inside).select("source", "step", "words", "wanted", F.col("before").alias("start"))))
     placed = ranked.join(edges, F.col("source").eqNullSafe(F.col("of_source")), "left")
     at_edge = F.col("step") == F.col("edge")
     clear = placed.where(F.col("edge").isNull() | ~at_edge).withColumn("extra", (F.col("edge").isNull() | (F.col("step") < F.col("edge"))).cast("long"))
