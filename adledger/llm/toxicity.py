@@ -42,8 +42,10 @@ SIGN_COST = 1.0
 NOISE_COST = 6.0
 REPEAT_COST = 0.5
 SPACE_COST = 2.0
-#: Labelled texts per label that word odds are learned from.
+#: Labelled texts per label that word odds are learned from, at most.
 FIT_ROWS = 10_000
+#: They are chosen in this many groups by hash, so that no task ranks all texts of a label.
+FIT_GROUPS = 64
 
 
 def symbol(char: str) -> int:
@@ -141,8 +143,8 @@ def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS)
     chance explains, given the number of words tried.
     """
     hashed = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic", F.xxhash64("text").alias("h"))
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("h"))
-    chosen = stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= fit_rows).drop("turn"))
+    turn = F.row_number().over(Window.partitionBy("toxic", F.pmod("h", F.lit(FIT_GROUPS))).orderBy("h"))
+    chosen = stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= -(-fit_rows // FIT_GROUPS)).drop("turn"))
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decoder = cached_decoder(costs)
