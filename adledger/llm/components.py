@@ -50,9 +50,8 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
     under the key that is not yet in their own component. So no link that
     matters is lost, and a large group of copies costs one pair per member.
     """
-    members = stored(members.distinct())
-    first = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(first.select("key", "first"))
+    ends = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = stored(ends.where("first <> last").select("key", "first"))
     grouped = stored(members.join(shared, "key"))
     pairs = grouped.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(verify(pairs).select("a", "b"))

@@ -128,7 +128,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
 
     marked = stored(with_fingerprint(docs, shingle_words))
     texts = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    members = texts.select("bits").mapInPandas(keys, "key long, id long")
+    members = stored(texts.select("bits").mapInPandas(keys, "key long, id long").distinct())
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     groups = linked_components(members, lambda pairs: pairs.where(near)).toDF("bits", "group")
     grouped = stored(texts.join(groups, "bits", "left").select("bits", "first_id", F.coalesce("group", "bits").alias("group")))
