@@ -144,7 +144,7 @@ def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS)
     """
     hashed = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic", F.xxhash64("text").alias("h"))
     turn = F.row_number().over(Window.partitionBy("toxic", F.pmod("h", F.lit(FIT_GROUPS))).orderBy("h"))
-    chosen = stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= -(-fit_rows // FIT_GROUPS)).drop("turn"))
+    chosen = stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= max(1, fit_rows // FIT_GROUPS)).drop("turn"))
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decoder = cached_decoder(costs)
