@@ -48,17 +48,19 @@ def search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, top:
     norm = vectors.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0] or 0.0
     bound = np.ceil(np.sqrt((queries.astype(float) ** 2).sum(axis=1) * norm)).astype(np.int64) + 1
     low, width, above = -bound, (2 * bound) // BUCKETS + 1, np.zeros(n, dtype=np.int64)
+    # Scores from ``end`` up are in ``above``; the buckets of a narrowed range may reach past it.
+    end = bound + 1
     active = np.ones(n, dtype=bool)
     while active.any():
 
-        def count(batches: Iterator[pd.DataFrame], low=low, width=width, active=active) -> Iterator[pd.DataFrame]:
+        def count(batches: Iterator[pd.DataFrame], low=low, width=width, end=end, active=active) -> Iterator[pd.DataFrame]:
             which = np.nonzero(active)[0]
             total = np.zeros(len(which) * BUCKETS, dtype=np.int64)
             for batch in batches:
                 for at in range(0, len(batch), 1024):
                     product, counts = scores(batch.iloc[at : at + 1024], ids[which], queries[which])
                     bucket = (product - low[which, None]) // width[which, None]
-                    counts &= (bucket >= 0) & (bucket < BUCKETS)
+                    counts &= (bucket >= 0) & (bucket < BUCKETS) & (product < end[which, None])
                     total += np.bincount((bucket + np.arange(len(which))[:, None] * BUCKETS)[counts], minlength=len(total))
             held = np.nonzero(total)[0]
             yield pd.DataFrame({"query": which[held // BUCKETS], "bucket": held % BUCKETS, "n": total[held]})
@@ -76,6 +78,7 @@ def search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, top:
                 continue
             at = reached[-1]
             low[q] += at * width[q]
+            end[q] = min(end[q], low[q] + width[q])
             active[q] = width[q] > 1 and upper[q, at] > SLACK * top
             above[q] = upper[q, at] - counted[q, at]
             width[q] = -(-width[q] // BUCKETS)

@@ -84,6 +84,17 @@ def test_top_matches_equal_brute_force_with_ties(spark):
         assert [got[k] for k in range(1, 11)] == [(i, -s) for s, i in scores]
 
 
+def test_top_matches_with_scores_just_above_a_tied_group(spark):
+    scores = [1_000_000, -1_000_000] + [700_000] * 60 + [700_000 + x for x in (50, 80, 110, 140, 170)]
+    vectors = spark.createDataFrame([(i, [x, 0]) for i, x in enumerate(scores)], "vec_id long, v array<long>")
+    queries = spark.createDataFrame([(1000 + i, [1, i]) for i in range(40)], vectors.schema)
+    best = sorted((-x, i) for i, x in enumerate(scores))[:10]
+    found = {}
+    for r in topk.top_matches(vectors, queries).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    assert found == {1000 + i: best for i in range(40)}
+
+
 def test_packed_pieces_hold_every_id_once(docs):
     vocabulary = packing.read_vocabulary()
     rows = packing.pack_documents(docs, vocabulary).collect()
