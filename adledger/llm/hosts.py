@@ -1,8 +1,8 @@
 """Allow or block pages by rules, and other pages by trust spread over host links.
 
-Personalised PageRank runs twice over the links between hosts: trust flows along
-links from hosts that rules allow, and distrust flows against links from hosts
-that rules block.
+Trust is a personalised PageRank along the links between hosts, from hosts that
+rules allow. Distrust runs against the links: it is the share of a host's link
+paths that end at blocked pages, however many other hosts link there.
 """
 
 from __future__ import annotations
@@ -64,6 +64,31 @@ def shares(links: DataFrame, src: str, dst: str) -> DataFrame:
     return stored(links.select(F.col(src).alias("src"), F.col(dst).alias("dst"), "n").join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")))
 
 
+def distrusted(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``(host, rank)``: the share of blocked pages that each host has or leads to, from 0 to 1.
+
+    Paths along ``links(host, target, n)`` end at hosts with ruled pages, which
+    count by their share of blocked ones, and at hosts without links, which count
+    as clean. Blocked ends are set against all ends that a host reaches, so neither
+    the number of hosts around a blocked one nor links among them thin distrust out.
+    """
+    own = hosts.select("host", F.col("block").alias("rank"))
+    if links.isEmpty():
+        return own
+    ruled = stored(hosts.where("allow + block > 0").select("host", "block"))
+    out = shares(links, "host", "target").toDF("host", "target", "share")
+    ends = links.select(F.col("target").alias("host")).distinct().join(links.select("host").distinct(), "host", "left_anti")
+    ends = stored(ends.union(ruled.select("host")).distinct().select("host", F.lit(1.0).alias("seed")))
+    # Paths pass through hosts without ruled pages only.
+    back = stored(out.join(ruled, "host", "left_anti").select(F.col("target").alias("src"), F.col("host").alias("dst"), "share"))
+    blocked = spread(back, ruled.select("host", F.col("block").alias("seed"))).toDF("target", "blocked")
+    reached = spread(back, ends).toDF("target", "reached")
+    led = out.join(reached, "target").join(blocked, "target", "left").groupBy("host")
+    led = led.agg((F.sum(F.col("share") * F.coalesce("blocked", F.lit(0.0))) / F.sum(F.col("share") * F.col("reached"))).alias("led"))
+    rank = F.col("block") + (1 - F.col("allow") - F.col("block")) * F.coalesce("led", F.lit(0.0))
+    return hosts.join(led, "host", "left").select("host", rank.alias("rank"))
+
+
 def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: float = THRESHOLD) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` per row of ``pages(page_id, url, html)``.
 
@@ -84,7 +109,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
     links = linked.where(F.col("target").contains("://")).select("host", url_host(F.col("target")).alias("target"))
     links = stored(links.where("target <> '' and target <> host").groupBy("host", "target").agg(F.count("*").alias("n")))
     trust = spread(shares(links, "host", "target"), hosts.select("host", F.col("allow").alias("seed")))
-    distrust = spread(shares(links, "target", "host"), hosts.select("host", F.col("block").alias("seed")))
+    distrust = distrusted(links, hosts)
     ranks = stored(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").na.fill(0.0))
 
     # One host may hold a large share of all pages, so its pages are dealt over several keys.

@@ -173,6 +173,16 @@ def test_distrust_flows_to_hosts_that_link_to_blocked_ones(spark):
     assert (found[2]["host"], found[2]["path"], found[4]["host"], found[6]["rule"]) == ("farm.com", "/a", "", "example.net/en/")
 
 
+@pytest.mark.parametrize("among", [False, True])
+def test_distrust_does_not_thin_out_among_many_linking_hosts(spark, among):
+    to = lambda *names: "".join(f'<a href="http://{name}/x">' for name in names)
+    farm = [f"farm{i}.com" for i in range(30)]
+    rows = [(i, f"http://{host}/", to("bad.net", *(farm if among else []))) for i, host in enumerate(farm)]
+    rows += [(100, "http://bad.net/x", ""), (101, "http://news.com/", to("bad.net", "a.com", "b.com", "c.com")), (102, "http://a.com/", to("news.com"))]
+    found = {r["page_id"]: r["verdict"] for r in hosts.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: "block" for i in range(30)}, 100: "block", 101: "allow", 102: "allow"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert simhash.simhash_components(none).isEmpty() and mixing.mix_sources(none).isEmpty() and lines.dedup_lines(none).isEmpty()
