@@ -130,6 +130,19 @@ def test_similar_lines_keep_one(spark):
     assert found == {1: rows[0][1], 2: prose(52, 30), 3: "", 4: None, 5: ""}
 
 
+def test_lines_with_a_change_in_the_middle_are_similar(spark):
+    pairs = []
+    for n in range(60, 201, 20):
+        line = prose(600 + n, 60)[:n].strip()
+        pairs.append((line, line[: n // 2] + "#" + line[n // 2 + 1 :]))
+        if n >= 120:
+            words = prose(900 + n, 60)[:n].split()
+            pairs.append((" ".join(words), " ".join([*words[: len(words) // 2], "other", *words[len(words) // 2 + 1 :]])))
+    rows = [(i, line) for i, line in enumerate(x for pair in pairs for x in pair)]
+    found = {r["doc_id"]: r["text"] for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: "" if i % 2 else line for i, line in rows}
+
+
 def test_fingerprints_follow_the_next_document(docs):
     rows = fingerprints.fingerprint_documents(docs.where("doc_id < 25"), parts=4).orderBy("doc_id").collect()
     texts = [r["text"] or "" for r in docs.where("doc_id < 25").orderBy("doc_id").collect()]
