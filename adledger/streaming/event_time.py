@@ -8,6 +8,10 @@ field, and records whose event time is implausibly far from their arrival
 (defaulted zeros, times in seconds, clock errors) are quarantined before the
 watermark sees them, so they can neither match nor push it forward.
 
+Records wait in state until every active topic partition has passed their
+arrival time (see ``progress``), so a partition that is read more slowly than
+others is judged against earlier arrivals only.
+
 Per micro-batch, with ``Ws``/``We`` the search/exposure watermarks' bases
 (greatest event times seen):
 
@@ -21,7 +25,8 @@ Per micro-batch, with ``Ws``/``We`` the search/exposure watermarks' bases
 * emitted rows are remembered while an on-time copy could still arrive
   (``ts >= Ws - lateness``), so a redelivered search is not charged twice.
 
-All state is bounded by the watermarks, not by the history of the stream.
+All state is bounded by the watermarks and the lag of the slowest active
+partition, not by the history of the stream.
 """
 
 from __future__ import annotations
@@ -39,11 +44,13 @@ from adledger.schema import (
     CHARGE_COLUMNS,
     EXPOSE_TOPIC,
     HORIZON_MS,
+    KAFKA_SCHEMA,
     SEARCH_COLUMNS,
     SEARCH_FIELDS,
     SEARCH_TOPIC,
 )
 from adledger.session import checkpoint_dir
+from adledger.streaming.progress import IDLE_MS, PROGRESS_SCHEMA, advance, frontier
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
 from adledger.streaming.store import SnapshotStore
@@ -57,12 +64,13 @@ class EventTimeCharging:
     """``foreachBatch`` handler of the documented rule (see module docstring)."""
 
     def __init__(self, state_root: str, sinks: Sequence, quarantine_path: str | None = None,
-                 lateness_ms: int = HORIZON_MS, horizon_ms: int = HORIZON_MS):
+                 lateness_ms: int = HORIZON_MS, horizon_ms: int = HORIZON_MS, idle_ms: int = IDLE_MS):
         self.state_root = state_root
         self.sinks = list(sinks)
         self.quarantine_path = quarantine_path
         self.lateness_ms = lateness_ms
         self.horizon_ms = horizon_ms
+        self.idle_ms = idle_ms
         self.last_epoch: int | None = None
 
     def __call__(self, records: DataFrame, epoch: int) -> None:
@@ -76,7 +84,19 @@ class EventTimeCharging:
 
         # Every branch below reads this micro-batch; keep it rather than fetch
         # it from the source again for each.
-        records = records.persist()
+        arrived = records.select(KAFKA_SCHEMA.fieldNames()).persist()
+        waiting = store.read("waiting", prev, KAFKA_SCHEMA).unionByName(arrived).persist()
+        arrival = F.unix_millis("timestamp")
+        progress = advance(store.read("progress", prev, PROGRESS_SCHEMA), arrived.select("topic", "partition", arrival.alias("arrival_ms")))
+        passed = frontier(progress, self.idle_ms, self.idle_ms)
+        # A partition may still deliver records that arrived at its latest time.
+        if final:
+            early = F.lit(False)
+        elif passed is None:
+            early = arrival.isNotNull()
+        else:
+            early = F.coalesce(arrival >= passed, F.lit(False))
+        records = waiting.where(~early)
         searches, exposures, bad = parsed_events(records)
         # One row per parsed record, its typed payload carried along, parsed
         # once for the several passes below.
@@ -135,7 +155,9 @@ class EventTimeCharging:
         store.write(retained, "exposures", epoch)
         store.write(remembered, "emitted", epoch)
         store.write(new_maxima, "maxima", epoch)
-        for df in (charges, kept_e, pending, flagged, new_maxima, maxima, events, records):
+        store.write(waiting.where(early), "waiting", epoch)
+        store.write(spark.createDataFrame(progress, PROGRESS_SCHEMA), "progress", epoch)
+        for df in (charges, kept_e, pending, flagged, new_maxima, maxima, events, waiting, arrived):
             df.unpersist()
         store.prune(before=epoch - 1)
         self.last_epoch = epoch

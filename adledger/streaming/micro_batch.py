@@ -3,9 +3,9 @@
 Records of both topics arrive in one stream. A record's batch is
 ``floor(arrival_ms / 10000)`` of its own broker timestamp, not the time it is
 processed, so results do not depend on trigger timing, and an empty 10 s
-interval still breaks a run of batches. A batch is *closed* once records
-have arrived ``lateness_ms`` past its end; until then its records wait in
-state. Closed batches are charged exactly as the table job charges them:
+interval still breaks a run of batches. A batch is *closed* once every active
+topic partition has delivered records ``lateness_ms`` past its end (see
+``progress``); until then its records wait in state. Closed batches are charged exactly as the table job charges them:
 
 * exposures: one per (sid, batch), then survivors of suppression, seeded
   with the sids that survived the last batch closed before;
@@ -15,7 +15,8 @@ state. Closed batches are charged exactly as the table job charges them:
 State handed from one micro-batch to the next (snapshots, see
 ``SnapshotStore``): the last closed batch's number and its surviving sids;
 parsed searches of that batch and of the batches still open (one table);
-parsed exposures of open batches; the latest arrival time seen. Each is bounded by one batch plus ``lateness_ms`` of traffic.
+parsed exposures of open batches; each topic partition's latest arrival time.
+Open batches span ``lateness_ms`` and the lag of the slowest active partition.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from adledger.schema import (
 )
 from adledger.session import checkpoint_dir
 from adledger.sources.topics import kafka_lines
+from adledger.streaming.progress import IDLE_MS, PROGRESS_SCHEMA, advance, frontier
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
 from adledger.streaming.store import SnapshotStore
@@ -59,9 +61,7 @@ PENDING_EXPOSE_SCHEMA = T.StructType(
     ]
 )
 SURVIVOR_SCHEMA = T.StructType([T.StructField("sid", T.StringType()), T.StructField("batch", T.LongType())])
-META_SCHEMA = T.StructType(
-    [T.StructField("last_closed", T.LongType()), T.StructField("max_arrival", T.LongType())]
-)
+META_SCHEMA = T.StructType([T.StructField("last_closed", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -72,6 +72,8 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 LATE_ARRIVAL = "late_arrival"
+#: The first batch waits for partitions not seen yet, for this many times the lateness.
+STARTUP_LATENESS = 6
 
 ChargeConsumer = Callable[[DataFrame, int], None]
 
@@ -82,7 +84,8 @@ class MicroBatchCharging:
     ``sinks`` receive each micro-batch's charges (``write(charges, epoch)``);
     ``consumers`` are further callables of ``(charges, epoch)``, such as
     running totals. ``quarantine_path`` receives strict-field failures and
-    records arriving after their batch was closed.
+    records arriving after their batch was closed. A partition is waited for
+    until it has delivered nothing for ``idle_ms`` of the others' arrival time.
     """
 
     def __init__(
@@ -94,6 +97,7 @@ class MicroBatchCharging:
         batch_ms: int = BATCH_MS,
         window_batches: int = 2,
         lateness_ms: int = BATCH_MS,
+        idle_ms: int = IDLE_MS,
     ):
         self.state_root = state_root
         self.sinks = list(sinks)
@@ -102,6 +106,7 @@ class MicroBatchCharging:
         self.batch_ms = batch_ms
         self.window_batches = window_batches
         self.lateness_ms = lateness_ms
+        self.idle_ms = idle_ms
         self.last_epoch: int | None = None
 
     def __call__(self, records: DataFrame, epoch: int) -> None:
@@ -122,12 +127,11 @@ class MicroBatchCharging:
         prev = epoch - 1 if epoch > 0 else None
         meta = store.read("meta", prev, META_SCHEMA).first() if prev is not None else None
         last_closed = meta["last_closed"] if meta else None
-        prev_max = meta["max_arrival"] if meta else None
 
         lines = kafka_lines(records).persist()
         searches, exposures, bad = self._parse_lines(lines)
-        new_max = lines.agg(F.max("arrival_ms")).first()[0]
-        max_arrival = max([v for v in (prev_max, new_max) if v is not None], default=None)
+        marks = advance(store.read("progress", prev, PROGRESS_SCHEMA), lines)
+        passed = frontier(marks, STARTUP_LATENESS * self.lateness_ms, self.idle_ms)
 
         # Records of batches already closed can no longer be charged.
         if last_closed is None:
@@ -152,14 +156,14 @@ class MicroBatchCharging:
             .distinct()
             .persist()
         )
-        # A batch closes once records have arrived lateness_ms past its end.
+        # A batch closes once every active partition is lateness_ms past its end.
         if final:
             top = pend_s.select("batch").unionByName(pend_e.select("batch")).agg(F.max("batch")).first()[0]
             close_through = top if top is not None else last_closed
-        elif max_arrival is None:
+        elif passed is None:
             close_through = last_closed
         else:
-            close_through = (max_arrival - self.lateness_ms) // self.batch_ms - 1
+            close_through = (passed - self.lateness_ms) // self.batch_ms - 1
 
         progressed = close_through is not None and (last_closed is None or close_through > last_closed)
         survivors_prev = store.read("survivors", prev, SURVIVOR_SCHEMA)
@@ -207,7 +211,8 @@ class MicroBatchCharging:
         store.write(new_searches, "searches", epoch)
         store.write(new_pend_e, "pending_exposures", epoch)
         store.write(new_survivors, "survivors", epoch)
-        store.write(spark.createDataFrame([(new_last, max_arrival)], META_SCHEMA), "meta", epoch)
+        store.write(spark.createDataFrame(marks, PROGRESS_SCHEMA), "progress", epoch)
+        store.write(spark.createDataFrame([(new_last,)], META_SCHEMA), "meta", epoch)
         for df in (charges, lines, pend_s, pend_e):
             df.unpersist()
         if kept is not None:

@@ -204,6 +204,26 @@ def test_event_time_keeps_exposures_until_the_first_search(spark, tmp_path):
     assert {(r["sid"], r["expose_ts"] - BASE) for r in table.read(spark).collect()} == {("a", 5000)}
 
 
+@pytest.mark.parametrize("job", [MicroBatchCharging, EventTimeCharging])
+@pytest.mark.parametrize("seen_before", [False, True])
+def test_partition_delivered_40_s_behind_keeps_its_charges(spark, tmp_path, job, seen_before):
+    s, e = "ad-search", "ad-expose"
+    start = BASE - 100_000
+    first = [record(t, 0, line("f", start), start, p) for t, line in ((s, search_line), (e, expose_line)) for p in (0, 1)]
+    fast = [record(t, 1 + i, line(f"x{i}", BASE + i * 5000), BASE + i * 5000) for i in range(10) for t, line in ((s, search_line), (e, expose_line))]
+    slow = [record(s, 1, search_line("a", BASE + 1000), BASE + 1000, 1), record(e, 1, expose_line("a", BASE + 4000), BASE + 4000, 1)]
+    table = ChargeTable(str(tmp_path / "c"))
+    handler = job(str(tmp_path / "state"), [table])
+    groups = [first, fast[:2], fast[2:], slow] if seen_before else [fast, slow]
+    if seen_before:
+        groups[1] += [record(t, 2, line("y", BASE), BASE, 1) for t, line in ((s, search_line), (e, expose_line))]
+    for i, rows in enumerate(groups):
+        handler.process(spark.createDataFrame(rows, KAFKA_SCHEMA), i)
+    handler.drain(spark, KAFKA_SCHEMA)
+    sids = {r["sid"] for r in table.read(spark).collect()}
+    assert sids >= {"a"} | {f"x{i}" for i in range(10)}
+
+
 @pytest.mark.parametrize("lateness_ms", [0, 10_000])
 def test_micro_batch_lateness_only_delays(spark, tmp_path, lateness_ms):
     groups = scenario()
