@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,13 @@ LOOKALIKES = {
 }
 SIGNS = re.escape("".join(LOOKALIKES))
 LETTER = r"[^\W\d_]"
-#: Single letters or signs with one separator between them, or a word with a sign among its letters, or a letter three times.
+#: Single letters or signs with up to three separators between them, or a word with a sign anywhere, or a letter three times.
 NOISY = re.compile(
-    rf"(?<!\S)(?:[{SIGNS}]|{LETTER})(?:[ ._-](?:[{SIGNS}]|{LETTER})){{2,}}(?!\w)"
-    rf"|(?<!\S){LETTER}*[{SIGNS}]+{LETTER}(?:{LETTER}|[{SIGNS}])*|{LETTER}*({LETTER})\1\1+(?:{LETTER}|[{SIGNS}])*"
+    rf"(?<!\w)(?:[{SIGNS}]|{LETTER})(?:[ ._-]{{1,3}}(?:[{SIGNS}]|{LETTER})){{2,}}(?!\w)"
+    rf"|(?<!\w)(?=[{SIGNS}]*{LETTER}){LETTER}*+[{SIGNS}](?:{LETTER}|[{SIGNS}])*|(?<!{LETTER}){LETTER}*({LETTER})\1\1+(?:{LETTER}|[{SIGNS}])*"
 )
+#: A word may be broken into this many pieces.
+PIECES = 4
 WORD = re.compile(rf"{LETTER}+")
 #: Symbols of the language model: word edge, a to z, any other letter.
 SYMBOLS = 28
@@ -130,6 +133,21 @@ def restored_words(text: str | None, decoder) -> list[str]:
     return words
 
 
+def joined_words(text: str | None, wanted: Set[str], decoder) -> set[str]:
+    """Those of the ``wanted`` words that stand in a text in pieces, where the whole word is the likelier reading."""
+    text = (text or "").lower()
+    words = WORD.findall(text)
+    joined = words
+    found = set()
+    for n in range(1, PIECES):
+        joined = list(map(add, joined, words[n:]))
+        for word in wanted & set(joined):
+            spans = re.finditer(r"(?<!\w)" + r"[ ._-]{0,3}".join(word) + r"(?!\w)", text)
+            if any(decoder(span.group()) == word for span in spans):
+                found.add(word)
+    return found
+
+
 def cached_decoder(costs: np.ndarray):
     return lru_cache(maxsize=1 << 16)(lambda span: decode(span, costs))
 
@@ -186,7 +204,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         decoder = cached_decoder(costs)
-        told = [set(restored_words(t, decoder)) & added.keys() for t in texts]
+        told = [set(restored_words(t, decoder)) & added.keys() | joined_words(t, added.keys(), decoder) for t in texts]
         sums = [prior + sum(added[w] for w in words) if words else without for words in told]
         return pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums], dtype=float)
 

@@ -171,6 +171,17 @@ def test_toxicity_sees_through_disguise(spark):
     assert [(r["text"], r["toxic"]) for r in found if (r["toxicity"] >= 0.5) != bool(r["toxic"])] == []
 
 
+def test_toxicity_sees_signs_at_the_end_and_broken_words(spark):
+    # Made-up insults in disguise, beside clean words with meaningless signs.
+    rows = [(prose(i, 40) + (" idiot worthless" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    learn = spark.createDataFrame(rows, "text string, toxic int")
+    bad = ["worthle$$", "idio7", '"1d10t"', "[1d10t]", "x/1d10t", "i  d  i  o  t", "id iot", "id-iot", "wor th less"]
+    good = ["balana$$$", "[rimera]", "rim era", "kolana-tudil", "b  a  l", "2019 $$"]
+    tests = spark.createDataFrame([(f"balana {x}", 1) for x in bad] + [(f"balana {x}", 0) for x in good], learn.schema)
+    found = toxicity.toxicity(learn.union(tests), learn).where("length(text) < 30").collect()
+    assert len(found) == 15 and [(r["text"], r["toxicity"]) for r in found if (r["toxicity"] >= 0.5) != bool(r["toxic"])] == []
+
+
 def test_license_spans(spark):
     text = prose(1, 50) + "\nThis work is licensed under the GNU General Public Licence, version 3.\n" + prose(2, 50)
     rows = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, prose(3, 90)), (3, None), (4, "")], "doc_id long, text string")).collect()
