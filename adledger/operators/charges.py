@@ -29,22 +29,22 @@ def surviving_exposures(exposures: DataFrame, batch_ms: int = BATCH_MS) -> DataF
                                                         batch_ms=batch_ms)))
 
 
-def batched_searches(searches: DataFrame, batch_ms: int = BATCH_MS,
-                     record_key: tuple[str, ...] | None = None) -> DataFrame:
-    """Search columns plus ``search_batch``, partitioned for the charge join.
+def batched_searches(searches: DataFrame, batch_ms: int = BATCH_MS, record_key: tuple[str, ...] | None = None,
+                     columns: tuple[str, ...] = SEARCH_COLUMNS) -> DataFrame:
+    """``columns`` (all search columns by default; ``sid`` is always kept) plus ``search_batch``, partitioned for the charge join.
 
     With ``record_key`` (e.g. ``("partition", "offset")``), redelivered copies
     of a search record (equal in every column) are removed inside the join's
     own ``(sid, batch)`` partitioning: the wide search rows are then shuffled
     once, not once for the dedup and again for the join.
     """
-    keep = [*SEARCH_COLUMNS, "arrival_ms", *(record_key or ())]
+    keep = ["sid", *[c for c in columns if c != "sid"], "arrival_ms", *(record_key or ())]
     s = assign_batch(searches.select(*keep), batch_ms=batch_ms, name="search_batch")
     return s.repartition("sid", "search_batch").distinct() if record_key else s
 
 
 def charge_survivors(batched: DataFrame, survivors: DataFrame, window_batches: int = 2,
-                     with_batch: bool = False) -> DataFrame:
+                     with_batch: bool = False, columns: tuple[str, ...] = SEARCH_COLUMNS) -> DataFrame:
     """Join batched searches with surviving exposures: the micro-batch charges.
 
     An equi-join on ``(sid, batch)``, which spreads a hot sid over its
@@ -53,7 +53,7 @@ def charge_survivors(batched: DataFrame, survivors: DataFrame, window_batches: i
     """
     visible = visible_batches(survivors, window_batches).withColumnRenamed("batch", "_expose_batch")
     joined = batched.join(visible, ["sid", "search_batch"], "inner")
-    cols = list(CHARGE_COLUMNS) + (["_expose_batch"] if with_batch else [])
+    cols = ["expose_ts", *columns] + (["_expose_batch"] if with_batch else [])
     out = joined.select(*cols)
     return out.withColumnRenamed("_expose_batch", "batch") if with_batch else out
 
@@ -65,19 +65,22 @@ def micro_batch_charges(
     window_batches: int = 2,
     with_batch: bool = False,
     record_key: tuple[str, ...] | None = None,
+    columns: tuple[str, ...] = SEARCH_COLUMNS,
 ) -> DataFrame:
     """Charges of the micro-batch rule; repeated search rows are charged each time.
 
     A search row is charged at most once: survivors of one sid are never in
     consecutive batches, and a search sees two. ``record_key`` removes
     redelivered search records (see ``batched_searches``); ``with_batch``
-    adds ``batch``, the exposure's arrival batch.
+    adds ``batch``, the exposure's arrival batch. ``columns`` selects the search
+    columns of the result, so that a total over a few of them shuffles no others.
     """
     return charge_survivors(
-        batched_searches(searches, batch_ms, record_key),
+        batched_searches(searches, batch_ms, record_key, columns),
         surviving_exposures(exposures, batch_ms),
         window_batches,
         with_batch,
+        columns,
     )
 
 

@@ -3,7 +3,7 @@
 The documented billing rule: an exposure counts for a search of the same sid
 when ``ts <= expose_ts <= ts + horizon`` (both bounds inclusive).
 
-Both operators here bucket time so that the join key is ``(sid, bucket)``
+The first two operators bucket time so that the join key is ``(sid, bucket)``
 instead of ``sid`` alone. With bucket width equal to the horizon, a search
 of bucket ``b`` can only meet exposures of buckets ``b`` and ``b + 1``; each
 exposure is therefore copied once into the bucket before its own. The
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions import floor_div, within_horizon
+from adledger.operators.stitch import searches_at
 from adledger.schema import HORIZON_MS
 
 
@@ -77,17 +78,15 @@ def earliest_exposure_within_horizon(
     With ``distinct_searches`` identical search rows collapse to one; the
     collapse groups by the payload plus the bucket, a function of ``ts``,
     which the window's partitioning already satisfies, so it adds no shuffle.
+    Exposures are reduced to distinct times of a sid beforehand, combined before
+    the shuffle, so a group holds at most two horizons' milliseconds of them,
+    however many exposures a hot sid has.
 
     ``with_second`` adds ``second_expose_ts``: the time of the next exposure
     record after the earliest one (equal when two records share the earliest
     time), so ``second_expose_ts`` within the interval means the search was
-    exposed at least twice. Each exposure carries its successor (``lead``),
-    and the running minimum is taken over ``(time, has no successor,
-    successor)`` so that among tied earliest records one with a successor
-    (the tie itself) wins. Both sides are then hash-partitioned by ``(sid,
-    bucket)`` before the union, which keeps that partitioning, so each side
-    is shuffled once; ``exposure_key`` (e.g. ``("partition", "offset")``)
-    removes redelivered exposure records inside that same partitioning.
+    exposed at least twice. ``exposure_key`` (e.g. ``("partition", "offset")``)
+    tells records from redelivered copies of one record.
     """
     search_side = searches.select(
         F.col("sid"),
@@ -97,23 +96,18 @@ def earliest_exposure_within_horizon(
         F.struct(*payload).alias("_row"),
         F.lit(None).cast("long").alias("_e"),
     )
-    bucketed = _exposure_buckets(exposures.select("sid", "expose_ts", *exposure_key), horizon_ms)
     if with_second:
-        bucketed = bucketed.repartition("sid", "_bucket")
-        if exposure_key:
-            bucketed = bucketed.distinct()
-        search_side = search_side.repartition("sid", "_bucket")
+        key = F.struct(*exposure_key) if exposure_key else F.monotonically_increasing_id()
+        keyed = exposures.select("sid", "expose_ts", key.alias("_key"))
+        times = keyed.groupBy("sid", "expose_ts").agg((F.min("_key") != F.max("_key")).alias("_tied"))
         in_bucket = Window.partitionBy("sid", "_bucket").orderBy("expose_ts")
-        bucketed = bucketed.withColumn("_succ", F.lead("expose_ts").over(in_bucket))
-        search_side = search_side.withColumn("_e", F.lit(None).cast("struct<e:bigint,last:int,n:bigint>"))
-        # ``last`` puts records that have a successor first among equal times
-        # (a null successor would otherwise sort first).
-        expose_value = F.struct(
-            F.col("expose_ts").alias("e"),
-            F.col("_succ").isNull().cast("int").alias("last"),
-            F.col("_succ").alias("n"),
+        bucketed = _exposure_buckets(times, horizon_ms).withColumn(
+            "_succ", F.when(F.col("_tied"), F.col("expose_ts")).otherwise(F.lead("expose_ts").over(in_bucket))
         )
+        search_side = search_side.repartition("sid", "_bucket").withColumn("_e", F.lit(None).cast("struct<e:bigint,n:bigint>"))
+        expose_value = F.struct(F.col("expose_ts").alias("e"), F.col("_succ").alias("n"))
     else:
+        bucketed = _exposure_buckets(exposures.select("sid", "expose_ts").distinct(), horizon_ms)
         expose_value = F.col("expose_ts")
     expose_side = bucketed.select(
         "sid",
@@ -142,62 +136,24 @@ def earliest_exposure_within_horizon(
 def latest_search_within_horizon(
     exposures: DataFrame, searches: DataFrame, horizon_ms: int = HORIZON_MS
 ) -> DataFrame:
-    """Each exposure with ``in_interval`` and ``earliest_in_interval``.
+    """Each exposure with ``search_ts``, ``in_interval`` and ``earliest_in_interval``.
 
-    ``in_interval``: some search of its sid has it in its interval.
-    ``earliest_in_interval``: for some such search, no exposure of the sid
-    falls in the interval earlier (exposures at the same time all count as
+    ``search_ts``: the latest search of its sid at or before it, else the first
+    one, else null. ``in_interval``: some search of its sid has it in its
+    interval. ``earliest_in_interval``: for some such search, no exposure of the
+    sid falls in the interval earlier (exposures at the same time all count as
     earliest). Exposures keep all their columns.
 
-    The mirror of ``earliest_exposure_within_horizon``: per ``(sid,
-    bucket)``, ordered by time, a running ``max`` gives the latest search at
-    or before the exposure (``s``) and the latest exposure strictly before it
-    (``p``). The exposure is in an interval when ``s`` is within the horizon,
-    and earliest in one exactly when also ``s > p``. Searches, and exposures
-    as predecessors only, are copied into the next bucket, so each target
-    exposure needs one bucket.
+    This is decided once per distinct sid and exposure time, and joined back on
+    both, so a hot sid's exposures spread over their times.
     """
-    own = floor_div("ts", horizon_ms)
-    row_type = exposures.select(F.struct(*exposures.columns)).schema[0].dataType
-    search_side = (
-        searches.select("sid", "ts")
-        .withColumn("_own", own)
-        .select(
-            "sid",
-            F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_bucket"),
-            F.col("ts").alias("_t"),
-            F.col("ts").alias("_s"),
-            F.lit(None).cast("long").alias("_p"),
-            F.lit(None).cast(row_type).alias("_row"),
-        )
-    )
-    columns = exposures.columns
-    expose_side = (
-        exposures.withColumn("_own", floor_div("expose_ts", horizon_ms))
-        .withColumn("_bucket", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-        .select(
-            "sid",
-            "_bucket",
-            F.col("expose_ts").alias("_t"),
-            F.lit(None).cast("long").alias("_s"),
-            F.col("expose_ts").alias("_p"),
-            F.when(F.col("_bucket") == F.col("_own"), F.struct(*columns)).alias("_row"),
-        )
-    )
-    # Ordered by the time as a decimal: the "strictly earlier" frame bound
-    # subtracts 1, which must not overflow at the smallest 64-bit time.
-    by_time = Window.partitionBy("sid", "_bucket").orderBy(F.col("_t").cast("decimal(20,0)"))
-    return (
-        search_side.unionByName(expose_side)
-        .withColumn("_last_search", F.max("_s").over(by_time.rangeBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_prev_expose", F.max("_p").over(by_time.rangeBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("_row").isNotNull())
-        .select(
-            "_row.*",
-            within_horizon(F.col("_last_search"), F.col("_row.expose_ts"), horizon_ms).alias("in_interval"),
-            (
-                within_horizon(F.col("_last_search"), F.col("_row.expose_ts"), horizon_ms)
-                & (F.col("_prev_expose").isNull() | (F.col("_prev_expose") < F.col("_last_search")))
-            ).alias("earliest_in_interval"),
-        )
+    found = searches_at(exposures, searches, ["ts"])
+    latest = F.col("search.ts")
+    inside = within_horizon(latest, F.col("expose_ts"), horizon_ms)
+    first = F.col("previous").isNull() | (F.col("previous") < latest)
+    decided = found.select(
+        F.col("sid").alias("_sid"), F.col("expose_ts").alias("_at"), latest.alias("search_ts"),
+        inside.alias("in_interval"), (inside & first).alias("earliest_in_interval"),
     )
+    same = (exposures["sid"] == F.col("_sid")) & (exposures["expose_ts"] == F.col("_at"))
+    return exposures.join(decided, same, "left").drop("_sid", "_at")

@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.functions import charge_line, integer_or_null
+from adledger.functions import charge_line, floor_div, integer_or_null
 from adledger.operators.charges import event_time_charges
 from adledger.operators.ingest import (
     BAD_BID,
@@ -33,7 +33,14 @@ from adledger.operators.ingest import (
     with_fields,
 )
 from adledger.plans import inputs
-from adledger.schema import CHARGE_FIELD_COUNT, EXPOSE_FIELD_COUNT, SEARCH_COLUMNS, SEARCH_FIELD_COUNT
+from adledger.schema import (
+    CHARGE_COLUMNS,
+    CHARGE_FIELD_COUNT,
+    EXPOSE_FIELD_COUNT,
+    HORIZON_MS,
+    SEARCH_COLUMNS,
+    SEARCH_FIELD_COUNT,
+)
 from adledger.sources.archive import drop_rotated_copies, read_log_files
 from adledger.sources.landed import archive_table
 
@@ -118,6 +125,47 @@ def backfill_charges_from_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive_charges(archive_table(spark, root))
 
 
+DAY_MS = 86_400_000
+
+
+def charge_history(spark: SparkSession, root: str, day: int | None = None) -> DataFrame:
+    """Documented-rule charges over archived and landed logs together, with the UTC ``day`` of the exposure.
+
+    A search and its exposure may come from different sources, files or days, and
+    a search row found in several is charged once. Days count from 1970-01-01 as 0.
+    With ``day``, only records that can belong to that day's charges are matched:
+    its exposures, those of the 20 s before (an earlier exposure puts the charge on
+    the day before), and searches from 20 s before it on.
+    """
+    lines = archive_table(spark, root)
+    searches = inputs.searches(spark, root, distinct_records=False).select(*SEARCH_COLUMNS).unionByName(
+        archive_searches(lines).select(*SEARCH_COLUMNS))
+    exposures = inputs.exposures(spark, root, distinct_records=False).select("sid", "expose_ts").unionByName(
+        archive_exposures(lines).select("sid", "expose_ts"))
+    if day is not None:
+        span = (day * DAY_MS - HORIZON_MS, (day + 1) * DAY_MS - 1)
+        searches, exposures = searches.where(F.col("ts").between(*span)), exposures.where(F.col("expose_ts").between(*span))
+    charges = event_time_charges(searches, exposures).select(floor_div("expose_ts", DAY_MS).alias("day"), *CHARGE_COLUMNS)
+    return charges if day is None else charges.where(F.col("day") == day)
+
+
+def write_charge_history(spark: SparkSession, root: str, out_root: str, day: int | None = None) -> dict[str, str]:
+    """Write the charge history divided by day, and the quarantines of both sources with reasons.
+
+    With ``day``, only that day's folder is replaced, by the rows that a full run
+    gives it. A rerun replaces what it wrote before.
+    """
+    paths = {"charges": os.path.join(out_root, "charge_history"), "landed_quarantine": os.path.join(out_root, "landed_quarantine"),
+             "archive_quarantine": os.path.join(out_root, "archive_quarantine")}
+    if day is None:
+        charge_history(spark, root).write.mode("overwrite").partitionBy("day").parquet(paths["charges"])
+        inputs.quarantined(spark, root).write.mode("overwrite").parquet(paths["landed_quarantine"])
+        archive_quarantine(archive_table(spark, root)).write.mode("overwrite").parquet(paths["archive_quarantine"])
+    else:
+        charge_history(spark, root, day).drop("day").write.mode("overwrite").parquet(os.path.join(paths["charges"], f"day={day}"))
+    return paths
+
+
 def run_backfill_day(spark: SparkSession, archive_root: str, day: str, out_root: str) -> dict[str, str]:
     """Backfill one day from ``<archive_root>/dt=<day>/hour=*/*.log*``.
 
@@ -175,3 +223,22 @@ SELECT CASE WHEN l IS NOT NULL AND r IS NOT NULL AND l = r THEN 'match'
        count(*) AS search_rows, sum(bid) AS bid_total, sum(bid) / 1000.0 AS spend
 FROM j GROUP BY 1
 """
+
+CHARGE_HISTORY_SQL = f"""
+WITH {inputs.INPUTS_SQL.strip()},
+a AS (SELECT *, {inputs.fields_sql('value')} AS f FROM archive_lines),
+all_searches AS (
+  SELECT {inputs.SEARCH_COLUMNS_SQL} FROM searches
+  UNION SELECT {inputs.search_select_sql()} FROM a
+  WHERE len(f) = 20 AND {inputs.integer_sql('f[20]', 'BIGINT')} IS NOT NULL),
+all_exposures AS (
+  SELECT sid, expose_ts FROM exposures
+  UNION ALL SELECT f[2], {inputs.integer_sql('f[3]', 'BIGINT')} FROM a
+  WHERE len(f) = 4 AND {inputs.integer_sql('f[3]', 'BIGINT')} IS NOT NULL),
+charges AS (
+  SELECT min(e.expose_ts) AS expose_ts, {', '.join('s.' + c for c in inputs.SEARCH_COLUMNS_SQL.split(', '))}
+  FROM all_searches s JOIN all_exposures e
+    ON s.sid = e.sid AND e.expose_ts >= s.ts AND CAST(e.expose_ts AS HUGEINT) - s.ts <= 20000
+  GROUP BY ALL)
+SELECT CAST(floor(expose_ts / 86400000.0) AS BIGINT) AS day, * FROM charges
+"""

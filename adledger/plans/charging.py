@@ -44,13 +44,15 @@ def join_within_horizon(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def micro_charges(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
-    """Charges of the deployed micro-batch rule (searches one row per record)."""
+def micro_charges(spark: SparkSession, root: str, with_batch: bool = False,
+                  columns: tuple[str, ...] = SEARCH_COLUMNS) -> DataFrame:
+    """Charges of the deployed micro-batch rule (searches one row per record), with these search columns."""
     return micro_batch_charges(
         inputs.searches(spark, root, distinct_records=False),
         inputs.exposures(spark, root, distinct_records=False),
         with_batch=with_batch,
         record_key=("partition", "offset"),
+        columns=columns,
     )
 
 
@@ -107,26 +109,22 @@ def uncharged_exposure_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Why each parsed exposure was or was not charged under the documented rule.
 
     ``charged``: the earliest exposure in some search's interval (ties all
-    count); ``repeat``: inside an interval but not earliest. Both come from
-    one time-bucketed window over searches and exposures (no pairs, no
-    second evaluation of the rule). Otherwise ``no_search``/``late``/
-    ``early`` from each sid's earliest search, joined on sid: one summary
-    row per sid, and a hot sid's exposures are split across tasks by
-    adaptive skew-join handling.
+    count); ``repeat``: inside an interval but not earliest; ``no_search``: its
+    sid was never searched; otherwise ``late`` or ``early``, after or before the
+    searches of its sid. Each distinct sid and exposure time is decided once.
     """
     searches = inputs.searches(spark, root, distinct_records=False).select("sid", "ts")
     exposures = inputs.exposures(spark, root, columns=("sid", "expose_ts"))
-    first_search = searches.groupBy("sid").agg(F.min("ts").alias("_first_ts"))
-    located = latest_search_within_horizon(exposures, searches)
-    joined = located.join(first_search, ["sid"], "left")
     reason = (
         F.when(F.col("earliest_in_interval"), "charged")
         .when(F.col("in_interval"), "repeat")
-        .when(F.col("_first_ts").isNull(), "no_search")
-        .when(F.col("_first_ts") <= F.col("expose_ts"), "late")
+        .when(F.col("search_ts").isNull(), "no_search")
+        .when(F.col("search_ts") <= F.col("expose_ts"), "late")
         .otherwise("early")
     )
-    return joined.select("partition", "offset", "sid", "expose_ts", reason.alias("reason"))
+    return latest_search_within_horizon(exposures, searches).select(
+        "partition", "offset", "sid", "expose_ts", reason.alias("reason")
+    )
 
 
 def late_exposures_behind_watermark(spark: SparkSession, root: str) -> DataFrame:

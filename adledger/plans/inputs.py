@@ -25,8 +25,8 @@ from adledger.operators.ingest import (
     well_formed,
     with_fields,
 )
-from adledger.schema import SEARCH_FIELDS
-from adledger.sources.landed import expose_records, search_records, topic_records
+from adledger.schema import SEARCH_FIELDS, SEARCH_TOPIC
+from adledger.sources.landed import expose_records, search_records, second_site_records, topic_records
 from adledger.sources.topics import kafka_lines
 
 KEEP = ("partition", "offset", "arrival_ms")
@@ -68,6 +68,21 @@ def exposures(spark: SparkSession, root: str, distinct_records: bool = True, on_
     return parsed.distinct() if distinct_records else parsed
 
 
+def searches_of_both_sites(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of the ingested searches of both ad-server sites, one row per record.
+
+    The sites number their records apart, so a record is told by its table as well.
+    """
+
+    def one(records: DataFrame, table: int) -> DataFrame:
+        lines = well_formed_lines(records.withColumn("topic", F.lit(SEARCH_TOPIC)))
+        parsed = parse_searches(lines, keep=("partition", "offset")).where(F.col("bid").isNotNull())
+        return parsed.select(F.lit(table).alias("_table"), "partition", "offset", *columns)
+
+    both = one(search_records(spark, root), 0).unionByName(one(second_site_records(spark, root), 1))
+    return both.distinct().select(*columns)
+
+
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed records of both topics failing a strict field, one row per record."""
     return quarantine(well_formed_lines(topic_records(spark, root))).distinct()

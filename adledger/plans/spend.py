@@ -36,22 +36,22 @@ def spend_by(charges: DataFrame, *keys: str | Column) -> DataFrame:
 
 def spend_by_plan(spark: SparkSession, root: str) -> DataFrame:
     """Charges and CPM spend per campaign (plan); the defaulted plan -1 is a group."""
-    return spend_by(micro_charges(spark, root), "plan_id")
+    return spend_by(micro_charges(spark, root, columns=("plan_id", "bid")), "plan_id")
 
 
 def spend_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Charges and CPM spend per traffic source (publisher), compared exactly."""
-    return spend_by(micro_charges(spark, root), "tid")
+    return spend_by(micro_charges(spark, root, columns=("tid", "bid")), "tid")
 
 
 def spend_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Charges and CPM spend per region; the defaulted region 0 is a group."""
-    return spend_by(micro_charges(spark, root), "region_id")
+    return spend_by(micro_charges(spark, root, columns=("region_id", "bid")), "region_id")
 
 
 def spend_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Charges and CPM spend per matched targeting tag (each distinct pair of a charge once)."""
-    tagged = micro_charges(spark, root).select(
+    tagged = micro_charges(spark, root, columns=("tag_ids", "bid")).select(
         "bid", F.explode(F.array_distinct(parse_tags("tag_ids"))).alias("tag")
     )
     return spend_by(tagged.select("bid", "tag.tag_type", "tag.tag_id"), "tag_type", "tag_id")
@@ -63,7 +63,7 @@ MINUTE_MS = 60_000
 
 def hourly_spend_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Charges and spend per publisher per UTC hour of exposure time."""
-    charges = micro_charges(spark, root).select(truncate_ms("expose_ts", HOUR_MS).alias("hour"), "tid", "bid")
+    charges = micro_charges(spark, root, columns=("tid", "bid")).select(truncate_ms("expose_ts", HOUR_MS).alias("hour"), "tid", "bid")
     return spend_by(charges, "hour", "tid")
 
 
@@ -77,7 +77,7 @@ def approx_distinct_devices_by_plan(spark: SparkSession, root: str, rsd: float =
     (about 2**14 registers at 1% relative standard deviation).
     """
     device = F.struct("mac", "ip")
-    return micro_charges(spark, root).groupBy("plan_id").agg(
+    return micro_charges(spark, root, columns=("plan_id", "mac", "ip")).groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("charges"), F.approx_count_distinct(device, rsd).alias("devices")
     )
 
@@ -140,7 +140,7 @@ def publisher_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         cols[f"{prefix}_bid_total"] = F.col("b")
         return agg.select("tid", "day", *[c.alias(k) for k, c in cols.items()])
 
-    both = side(micro_charges(spark, root), "micro").unionByName(side(event_charges(spark, root), "event"))
+    both = side(micro_charges(spark, root, columns=("tid", "bid")), "micro").unionByName(side(event_charges(spark, root), "event"))
     totals = both.groupBy("tid", "day").agg(
         F.sum("micro_charges").alias("micro_charges"),
         F.sum("micro_bid_total").alias("_mb"),

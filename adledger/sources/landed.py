@@ -5,6 +5,8 @@ landing job or a Kafka-to-Parquet export:
 
 * ``search_topic.parquet``, ``expose_topic.parquet``: records of the
   ``ad-search`` and ``ad-expose`` topics in Spark's Kafka source schema;
+* ``search_topic_b.parquet``: records of the second ad-server site's searches
+  (topic ``ad-search-b``, same line format, its own partitions and offsets);
 * ``archive_lines.parquet``: ``path, line_no, value`` lines of archived
   ad-server log files, for backfills.
 
@@ -18,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 SEARCH_TABLE = "search_topic.parquet"
+SECOND_SITE_TABLE = "search_topic_b.parquet"
 EXPOSE_TABLE = "expose_topic.parquet"
 ARCHIVE_TABLE = "archive_lines.parquet"
 
@@ -30,6 +33,10 @@ def search_records(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, SEARCH_TABLE)
 
 
+def second_site_records(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, SECOND_SITE_TABLE)
+
+
 def expose_records(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, EXPOSE_TABLE)
 

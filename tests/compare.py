@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("search_topic", "expose_topic", "archive_lines")
+TABLES = ("search_topic", "search_topic_b", "expose_topic", "archive_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ smallest regular scale.
 
 import pytest
 
-from adledger.plans import backfill, charging, ingest_reports, spend
+from adledger.plans import backfill, charging, corrections, ingest_reports, spend, traffic
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -52,6 +52,15 @@ CASES = {
     "late_exposures_behind_watermark": (
         charging.late_exposures_behind_watermark, charging.LATE_EXPOSURES_BEHIND_WATERMARK_SQL),
     "quarantine_by_hour": (ingest_reports.quarantine_by_hour, ingest_reports.QUARANTINE_BY_HOUR_SQL),
+    "exposure_facts": (traffic.exposure_facts, traffic.EXPOSURE_FACTS_SQL),
+    "sid_collision_report": (traffic.sid_collision_report, traffic.SID_COLLISION_REPORT_SQL),
+    "invalid_traffic_report": (traffic.invalid_traffic_report, traffic.INVALID_TRAFFIC_REPORT_SQL),
+    "billing_corrections": (corrections.billing_corrections, corrections.BILLING_CORRECTIONS_SQL),
+    "charges_by_deadline": (corrections.charges_by_deadline, corrections.CHARGES_BY_DEADLINE_SQL),
+    "budget_overruns": (corrections.budget_overruns, corrections.BUDGET_OVERRUNS_SQL),
+    "recover_quarantined_charges": (
+        corrections.recover_quarantined_charges, corrections.RECOVER_QUARANTINED_CHARGES_SQL),
+    "charge_history": (backfill.charge_history, backfill.CHARGE_HISTORY_SQL),
     "publisher_reconciliation": (spend.publisher_reconciliation, spend.PUBLISHER_RECONCILIATION_SQL),
 }
 
