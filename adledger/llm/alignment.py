@@ -14,6 +14,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -76,8 +78,11 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search(rf"[^\s{SPACE}][ \n{SPACE}]|[ {SPACE}]\n", p) for p in pieces):
             raise ValueError("the piece model has pieces that go on after white space")
-        self.bytes_a = {i: b for b, i in ranks.items()}
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for spelled, i in ranks.items():
+            self.bytes_a[i] = spelled
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(pieces)))]
         self.known: dict[str, Alignment | None] = {}
         self.held = 0
 
@@ -93,34 +98,38 @@ class Aligner:
         spelled_a, spelled_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if not b"".join(spelled_a) == b"".join(spelled_b) == segment.encode("utf-8", "replace"):
             return None
-        links, groups = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(spelled_a[0]), len(spelled_b[0])
+        links, groups, names = [], [], self.names
+        i = j = 0
+        group_a, group_b = names[a[0]], names[b[0]]
+        ahead = len(spelled_a[0]) - len(spelled_b[0])
         while True:
             links.append(a[i] << 32 | b[j])
-            ahead = end_a - end_b
-            if not ahead:
-                groups.append(",".join(map(str, a[first_a : i + 1])) + "|" + ",".join(map(str, b[first_b : j + 1])))
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return Alignment(len(a), len(b), len(groups), links, ";".join(groups))
-            if ahead <= 0:
+            if ahead < 0:
                 i += 1
-                end_a += len(spelled_a[i])
-            if ahead >= 0:
+                group_a += "," + names[a[i]]
+                ahead += len(spelled_a[i])
+            elif ahead > 0:
                 j += 1
-                end_b += len(spelled_b[j])
+                group_b += "," + names[b[j]]
+                ahead -= len(spelled_b[j])
+            else:
+                groups.append(group_a + "|" + group_b)
+                i, j = i + 1, j + 1
+                if i == len(a):
+                    return Alignment(i, j, len(groups), links, ";".join(groups))
+                group_a, group_b = names[a[i]], names[b[j]]
+                ahead = len(spelled_a[i]) - len(spelled_b[j])
 
     def segments(self, texts: list[str]) -> list[list[Alignment]]:
         """Alignments of the segments of each whole text; none if its tokens do not spell it out."""
         cut = [SEGMENT.findall(" " + text) for text in texts]
         if self.held > REMEMBERED:
             self.known, self.held = {}, 0
-        new = [s for s in dict.fromkeys(s for segments in cut for s in segments) if s not in self.known]
+        new = list(set().union(*cut).difference(self.known))
         for segment, b in zip(new, self.pieces(new)):
             self.known[segment] = self.align(segment, self.a.encode_ordinary(segment), b)
             self.held += len(segment)
-        found = [[self.known[s] for s in segments] for segments in cut]
+        found = [list(map(self.known.__getitem__, segments)) for segments in cut]
         return [[] if None in segments else segments for segments in found]
 
 
@@ -156,7 +165,7 @@ def aligned_texts(texts: DataFrame, byte_vocabulary: str, piece_model: bytes, bl
             # Texts are cut together up to a number of characters, a longer one alone.
             for _, some in batch.groupby(batch["text"].str.len().cumsum() // AT_ONCE):
                 for digest, copies, found in zip(some["digest"], some["copies"], aligner.segments(some["text"].to_list())):
-                    every = np.array([link for x in found for link in x.links], dtype=np.int64)
+                    every = np.fromiter(chain.from_iterable(map(attrgetter("links"), found)), dtype=np.int64)
                     own, times = np.unique(every, return_counts=True)
                     spelled = hashlib.sha256(";".join([x.groups for x in found]).encode()).hexdigest() if found else ""
                     counts = (sum([x[i] for x in found]) for i in range(3))
