@@ -3,16 +3,18 @@
 A 64-bit fingerprint is cut into three segments, each read as a word of the
 binary Golay code of length 23. Each word lies within distance 4 of one to six
 codewords, and two words that differ in at most two bits share one of them.
-With at most four differing bits in all, the two best segments differ by
-(0, 0), (0, 1), (1, 1) or (0, 2) bits. The keys below cover each case, so every
-pair within four bits shares a key.
+With at most four differing bits in all, either one segment is equal and another
+differs in at most two bits, or all three differ in at most two. A key for the first
+case is a whole segment and a codeword near another, for the second a codeword near
+each. So every pair within four bits shares a key of 33 bits or more, which few
+unrelated fingerprints do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -82,19 +84,18 @@ def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     near = [near_codewords(p) for p in parts]
     keys, rows = [], []
 
-    def add(kind: int, high: np.ndarray, codes: np.ndarray, held: np.ndarray, code_first: bool = False) -> None:
-        key = (codes << 12 | high[:, None]) if code_first else (high[:, None] << 12 | codes)
-        at = np.nonzero(held)
+    def add(kind: int, key: np.ndarray, held: np.ndarray) -> None:
+        at = np.nonzero(held)[0]
         keys.append(key[at] | kind << 40)
-        rows.append(at[0])
-
-    for kind, (i, j) in enumerate(combinations(range(3), 2)):
-        # At most one bit apart in both segments: the nearest codeword of one text is near the other.
-        add(kind, near[i][0][:, 0], *near[j])
-        add(kind, near[j][0][:, 0], *near[i], code_first=True)
-    for i in range(3):
-        # One segment equal and both others two bits apart.
-        add(3 + i, parts[i], *near[(i + 1) % 3])
+        rows.append(at)
+
+    for kind, (whole, other) in enumerate(permutations(range(3), 2)):
+        codes, held = near[other]
+        for i in range(codes.shape[1]):
+            add(kind, parts[whole] << 12 | codes[:, i], held[:, i])
+    for i, j, k in product(range(6), repeat=3):
+        (a, in_a), (b, in_b), (c, in_c) = near
+        add(6, a[:, i] << 24 | b[:, j] << 12 | c[:, k], in_a[:, i] & in_b[:, j] & in_c[:, k])
     return np.concatenate(keys), np.concatenate(rows)
 
 
@@ -128,7 +129,9 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
 
     marked = stored(with_fingerprint(docs, shingle_words))
     texts = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    members = stored(texts.select("bits").mapInPandas(keys, "key long, id long").distinct())
+    # A fingerprint gives many keys, so the small table of fingerprints is spread over all tasks first.
+    spread = texts.select("bits").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    members = stored(spread.mapInPandas(keys, "key long, id long"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     groups = linked_components(members, lambda pairs: pairs.where(near)).toDF("bits", "group")
     grouped = stored(texts.join(groups, "bits", "left").select("bits", "first_id", F.coalesce("group", "bits").alias("group")))
