@@ -7,9 +7,12 @@ the second pass cuts every document where a sequence ends.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,28 +25,83 @@ from adledger.llm.storage import stored, table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+#: Characters of words that a worker remembers, and of texts that it encodes at once.
+REMEMBERED = 1 << 22
+AT_ONCE = 1 << 20
+STOPS = ",.;:!?"
 VOCABULARY = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
-def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """``(part, at, doc_id, ids)``: token ids of whole texts with their position within the partition."""
+class WordEncoder:
+    """Token ids of whole texts, with each word encoded once.
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    This is exact where a tokenizer drops white space and keeps letters apart from
+    the stops that follow them. Other tokenizers are given whole texts.
+    """
+
+    def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        blank, apart, word, stop, capital = self.encode([" \n", "ab, cd", "ab", ",", "Ab"])
+        self.by_word = not blank and apart == word + stop + self.encode(["cd"])[0]
+        self.any_case = capital == word
+        self.words: dict[str, tuple[int, ...]] = {"": ()}
+        self.parts: dict[str, tuple[int, ...]] = {"": ()}
+        self.held = 0
+
+    def encode(self, texts: list[str]) -> list[tuple[int, ...]]:
+        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def split(self, word: str) -> tuple[str, str]:
+        """A word without the stops at its end, and these."""
+        bare = word.rstrip(STOPS)
+        # In lower case, some letters end in a mark that goes with the stops.
+        if not bare[-1:].lower()[-1:].isalnum():
+            bare = word
+        return bare.lower() if self.any_case and bare.isascii() else bare, word[len(bare):]
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.array(ids, dtype=np.int32) for ids in self.encode(texts)]
+        if self.held > REMEMBERED:
+            self.words, self.parts, self.held = {"": ()}, {"": ()}, 0
+        cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        # None of these refer to each other, so looking for cycles among them is in vain.
+        gc.disable()
+        new = {word: self.split(word) for word in set().union(*cut).difference(self.words)}
+        parts = list(set(chain.from_iterable(new.values())).difference(self.parts))
+        self.parts.update(zip(parts, self.encode(parts)))
+        for word, (bare, stops) in new.items():
+            self.words[word] = self.parts[bare] + self.parts[stops]
+            self.held += len(word)
+        gc.enable()
+        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype=np.int32) for words in cut]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(vocabulary)
+
+
+def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
+    """``(part, at, doc_id, ids)``: token ids of whole texts with their position within the partition."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(vocabulary)
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                some = batch.iloc[first : first + 256]
-                texts = [t or "" for t in some["text"]]
-                ids = [np.array([*e.ids, end_id], dtype=np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            texts = batch["text"].fillna("")
+            # Texts are encoded together up to a number of characters, a longer one alone.
+            for _, some in texts.groupby(texts.str.len().cumsum() // AT_ONCE):
+                ids = [np.append(x, np.int32(end_id)) for x in encoder.ids(some.to_list())]
                 ends = at + np.cumsum([len(x) for x in ids])
                 starts = np.concatenate(([at], ends[:-1]))
                 at = int(ends[-1])
-                yield pd.DataFrame({"part": part, "at": starts, "doc_id": some["doc_id"].astype("Int64").array, "ids": ids})
+                yield pd.DataFrame({"part": part, "at": starts, "doc_id": batch["doc_id"][some.index].astype("Int64").array, "ids": ids})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "part int, at long, doc_id long, ids array<int>")
 

@@ -214,3 +214,22 @@ def test_empty_tables(spark):
     assert toxicity.toxicity(none, none.selectExpr("text", "1 as toxic")).isEmpty() and licenses.scan_licenses(none).isEmpty()
     assert language.predict_language(none, language.fit_language_model(none)).isEmpty()
     assert hosts.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    vocabulary, pick = packing.read_vocabulary(), random.Random(8)
+    encoder, tokenizer = packing.WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    parts = ["Word", "word", "ÉTÉ", "e", "́", " ", "  ", "\n", "\r\n", "\t", "\x1c", "　", ",", ".", "!?", "*", "'s", "don't", "12", "²", "İ", "ΑΣ", "日本", "😀", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(10))) for _ in range(20_000)]
+    whole = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.by_word and encoder.any_case
+    for text, ids, found in zip(texts, whole, encoder.ids(texts)):
+        assert found.tolist() == ids, text
+
+
+def test_byte_level_tokenizers_are_given_whole_texts():
+    vocabulary = packing.read_vocabulary(name="byte_bpe_50k.json")
+    encoder = packing.WordEncoder(vocabulary)
+    assert not encoder.by_word and [x.tolist() for x in encoder.ids(["a b", ""])] == [list(x) for x in encoder.encode(["a b", ""])]
