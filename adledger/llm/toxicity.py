@@ -152,6 +152,12 @@ def cached_decoder(costs: np.ndarray):
     return lru_cache(maxsize=1 << 16)(lambda span: decode(span, costs))
 
 
+def chosen_texts(hashed: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """At most ``fit_rows`` distinct ``(toxic, h)`` per label, by the order of the hashes ``h``."""
+    turn = F.row_number().over(Window.partitionBy("toxic", F.pmod("h", F.lit(FIT_GROUPS))).orderBy("h"))
+    return stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= max(1, fit_rows // FIT_GROUPS)).drop("turn"))
+
+
 def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS) -> tuple[float, float, dict[str, float]]:
     """Log odds of a text without telling words, of any text, and what each telling word adds to the latter.
 
@@ -161,8 +167,7 @@ def word_odds(labelled: DataFrame, costs: np.ndarray, fit_rows: int = FIT_ROWS)
     chance explains, given the number of words tried.
     """
     hashed = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic", F.xxhash64("text").alias("h"))
-    turn = F.row_number().over(Window.partitionBy("toxic", F.pmod("h", F.lit(FIT_GROUPS))).orderBy("h"))
-    chosen = stored(hashed.select("toxic", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= max(1, fit_rows // FIT_GROUPS)).drop("turn"))
+    chosen = chosen_texts(hashed, fit_rows)
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decoder = cached_decoder(costs)
@@ -212,10 +217,16 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with a score learned from the labels of the folder, but for the documents held out."""
+    """``docs`` with a score learned from the labels of the folder, but for the documents held out.
+
+    Labels meet hashes of texts, and only the texts chosen to learn from are fetched.
+    """
     labels = table(spark, folder, "labels").where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learn = docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels, "doc_id").select("text", "toxic")
-    return toxicity(docs, learn)
+    texts = docs.where(~held_out(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("h"))
+    chosen = chosen_texts(texts.select("doc_id", "h").join(labels, "doc_id").where("toxic in (0, 1)"))
+    # At most FIT_ROWS rows per label.
+    learn = texts.join(F.broadcast(chosen), "h").groupBy("toxic", "h").agg(F.first("text").alias("text"))
+    return toxicity(docs, stored(learn.select("text", "toxic")))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
