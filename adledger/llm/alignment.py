@@ -9,11 +9,13 @@ the block of texts that they came from.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from operator import attrgetter
 from pathlib import Path
@@ -126,13 +128,22 @@ class Aligner:
         if self.held > REMEMBERED:
             self.known, self.held = {}, 0
         new = list(set().union(*cut).difference(self.known))
+        # None of these refer to each other, so looking for cycles among them is in vain.
+        gc.disable()
         for segment, b in zip(new, self.pieces(new)):
             self.known[segment] = self.align(segment, self.a.encode_ordinary(segment), b)
             self.held += len(segment)
+        gc.enable()
         found = [list(map(self.known.__getitem__, segments)) for segments in cut]
         return [[] if None in segments else segments for segments in found]
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
+    """The aligner of a Python worker, which keeps its segments from task to task."""
+    return Aligner(byte_vocabulary, piece_model)
+
+
 TEXT_ROWS = (
     "block long, digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "links array<int>, times array<int>, pairs array<long>, weights array<long>"
@@ -159,7 +170,7 @@ def aligned_texts(texts: DataFrame, byte_vocabulary: str, piece_model: bytes, bl
         )
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_vocabulary, piece_model)
+        aligner = worker_aligner(byte_vocabulary, piece_model)
         block, rows, links, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             # Texts are cut together up to a number of characters, a longer one alone.
