@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,9 +36,15 @@ def stored(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs no recomputation of what
     came before, and a later join shuffles the table anew, which lets adaptive
-    execution split hot keys.
+    execution split hot keys. Once it is written, the shuffle files behind it serve
+    nothing and are deleted.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    before = spark.conf.get(CLEANUP_SETTING, "false")
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(path)
