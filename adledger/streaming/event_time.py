@@ -53,14 +53,14 @@ from adledger.session import checkpoint_dir
 from adledger.streaming.progress import IDLE_MS, PROGRESS_SCHEMA, advance, frontier
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
-from adledger.streaming.store import SnapshotStore
+from adledger.streaming.store import Resumable
 
 ROW_SCHEMA = T.StructType([T.StructField(f.name, f.dtype) for f in SEARCH_FIELDS])
 EXPOSURE_SCHEMA = T.StructType([T.StructField("sid", T.StringType()), T.StructField("expose_ts", T.LongType())])
 MAXIMA_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("max_event_ms", T.LongType())])
 
 
-class EventTimeCharging:
+class EventTimeCharging(Resumable):
     """``foreachBatch`` handler of the documented rule (see module docstring)."""
 
     def __init__(self, state_root: str, sinks: Sequence, quarantine_path: str | None = None,
@@ -71,14 +71,13 @@ class EventTimeCharging:
         self.lateness_ms = lateness_ms
         self.horizon_ms = horizon_ms
         self.idle_ms = idle_ms
-        self.last_epoch: int | None = None
 
     def __call__(self, records: DataFrame, epoch: int) -> None:
         self.process(records, epoch)
 
     def process(self, records: DataFrame, epoch: int, final: bool = False) -> None:
         spark = records.sparkSession
-        store = SnapshotStore(spark, self.state_root)
+        store = self.store(spark)
         prev = epoch - 1 if epoch > 0 else None
         maxima = store.read("maxima", prev, MAXIMA_SCHEMA).persist()
 
@@ -159,13 +158,11 @@ class EventTimeCharging:
         store.write(spark.createDataFrame(progress, PROGRESS_SCHEMA), "progress", epoch)
         for df in (charges, kept_e, pending, flagged, new_maxima, maxima, events, waiting, arrived):
             df.unpersist()
-        store.prune(before=epoch - 1)
-        self.last_epoch = epoch
+        self.close_epoch(spark, epoch)
 
     def drain(self, spark: SparkSession, schema: T.StructType) -> None:
         """Emit every pending match (end of a finite replay); run after the query stops."""
-        epoch = 0 if self.last_epoch is None else self.last_epoch + 1
-        self.process(spark.createDataFrame([], schema), epoch, final=True)
+        self.process(spark.createDataFrame([], schema), self.next_epoch(spark), final=True)
 
 
 def run_event_time_charging(records: DataFrame, checkpoint: str, sinks: Sequence, trigger: dict | None = None,
@@ -184,13 +181,14 @@ def run_event_time_charging(records: DataFrame, checkpoint: str, sinks: Sequence
 
 
 def start_event_time_charging(spark: SparkSession, servers: str, search_topic: str, expose_topic: str,
-                              charge_topic: str, checkpoint: str | None = None, lateness_ms: int = HORIZON_MS):
+                              charge_topic: str, checkpoint: str | None = None, lateness_ms: int = HORIZON_MS,
+                              source_options: dict[str, str] | None = None, sink_options: dict[str, str] | None = None):
     """The live job: subscribe to both topics, publish charge lines to ``charge_topic``.
 
     ``checkpoint`` defaults to a folder under the session's shared
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``; the options go to Spark's Kafka connector.
     """
     checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "event_time_charging")
-    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
-    return run_event_time_charging(records, checkpoint, [ChargeTopic(servers, charge_topic)], lateness_ms=lateness_ms)
+    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic], options=source_options), search_topic, expose_topic)
+    return run_event_time_charging(records, checkpoint, [ChargeTopic(servers, charge_topic, sink_options)], lateness_ms=lateness_ms)
 

@@ -35,7 +35,7 @@ from adledger.schema import EXPOSE_TOPIC, SEARCH_TOPIC
 from adledger.session import checkpoint_dir
 from adledger.sources.topics import kafka_lines
 from adledger.streaming.sources import canonical_topics, read_kafka
-from adledger.streaming.store import SnapshotStore
+from adledger.streaming.store import Resumable
 
 KEEP = ("partition", "offset", "arrival_ms")
 MARK_SCHEMA = T.StructType(
@@ -55,20 +55,19 @@ def _fate_count(fate: str):
     return F.count(F.when(F.col("_fate") == fate, 1)).alias(fate)
 
 
-class LogLanding:
+class LogLanding(Resumable):
     """``foreachBatch`` handler landing typed tables under ``out_root``."""
 
     def __init__(self, state_root: str, out_root: str):
         self.state_root = state_root
         self.out_root = out_root
-        self.last_epoch: int | None = None
 
     def table_path(self, name: str) -> str:
         return os.path.join(self.out_root, name)
 
     def __call__(self, records: DataFrame, epoch: int) -> None:
         spark = records.sparkSession
-        store = SnapshotStore(spark, self.state_root)
+        store = self.store(spark)
         prev = epoch - 1 if epoch > 0 else None
         marks = store.read("high_offsets", prev, MARK_SCHEMA)
 
@@ -124,11 +123,10 @@ class LogLanding:
         )
         store.write(new_marks, "high_offsets", epoch)
         classified.unpersist()
-        store.prune(before=epoch - 1)
-        self.last_epoch = epoch
+        self.close_epoch(spark, epoch)
 
     def counters(self, spark: SparkSession) -> DataFrame:
-        return SnapshotStore(spark, self.state_root).read("counters", self.last_epoch, COUNTER_SCHEMA)
+        return self.store(spark).read("counters", self.last_epoch(spark), COUNTER_SCHEMA)
 
 
 def run_log_landing(records: DataFrame, checkpoint: str, out_root: str, trigger: dict | None = None):
@@ -144,12 +142,12 @@ def run_log_landing(records: DataFrame, checkpoint: str, out_root: str, trigger:
 
 
 def start_log_landing(spark: SparkSession, servers: str, search_topic: str, expose_topic: str, out_root: str,
-                      checkpoint: str | None = None):
+                      checkpoint: str | None = None, source_options: dict[str, str] | None = None):
     """The live landing job: both topics into typed tables under ``out_root``.
 
     ``checkpoint`` defaults to a folder under the session's shared
     ``spark.checkpoint.dir``.
     """
     checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "log_landing")
-    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
+    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic], options=source_options), search_topic, expose_topic)
     return run_log_landing(records, checkpoint, out_root)

@@ -22,6 +22,7 @@ Open batches span ``lateness_ms`` and the lag of the slowest active partition.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,8 @@ from adledger.sources.topics import kafka_lines
 from adledger.streaming.progress import IDLE_MS, PROGRESS_SCHEMA, advance, frontier
 from adledger.streaming.sinks import ChargeTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
-from adledger.streaming.store import SnapshotStore
+from adledger.streaming.rollups import BatchMetrics
+from adledger.streaming.store import Resumable
 
 KEEP = ("partition", "offset", "arrival_ms")
 PENDING_SEARCH_SCHEMA = with_field(SEARCH_SCHEMA, "batch", T.LongType())
@@ -78,7 +80,7 @@ STARTUP_LATENESS = 6
 ChargeConsumer = Callable[[DataFrame, int], None]
 
 
-class MicroBatchCharging:
+class MicroBatchCharging(Resumable):
     """``foreachBatch`` handler charging closed arrival batches.
 
     ``sinks`` receive each micro-batch's charges (``write(charges, epoch)``);
@@ -86,6 +88,7 @@ class MicroBatchCharging:
     running totals. ``quarantine_path`` receives strict-field failures and
     records arriving after their batch was closed. A partition is waited for
     until it has delivered nothing for ``idle_ms`` of the others' arrival time.
+    ``metrics`` receives the size and duration of each micro-batch.
     """
 
     def __init__(
@@ -98,6 +101,7 @@ class MicroBatchCharging:
         window_batches: int = 2,
         lateness_ms: int = BATCH_MS,
         idle_ms: int = IDLE_MS,
+        metrics: BatchMetrics | None = None,
     ):
         self.state_root = state_root
         self.sinks = list(sinks)
@@ -107,7 +111,7 @@ class MicroBatchCharging:
         self.window_batches = window_batches
         self.lateness_ms = lateness_ms
         self.idle_ms = idle_ms
-        self.last_epoch: int | None = None
+        self.metrics = metrics
 
     def __call__(self, records: DataFrame, epoch: int) -> None:
         self.process(records, epoch)
@@ -122,8 +126,8 @@ class MicroBatchCharging:
         return searches, exposures, bad
 
     def process(self, records: DataFrame, epoch: int, final: bool = False) -> None:
-        spark = records.sparkSession
-        store = SnapshotStore(spark, self.state_root)
+        spark, began = records.sparkSession, time.monotonic()
+        store = self.store(spark)
         prev = epoch - 1 if epoch > 0 else None
         meta = store.read("meta", prev, META_SCHEMA).first() if prev is not None else None
         last_closed = meta["last_closed"] if meta else None
@@ -213,17 +217,22 @@ class MicroBatchCharging:
         store.write(new_survivors, "survivors", epoch)
         store.write(spark.createDataFrame(marks, PROGRESS_SCHEMA), "progress", epoch)
         store.write(spark.createDataFrame([(new_last,)], META_SCHEMA), "meta", epoch)
+        if self.metrics is not None:
+            closed = 0
+            if progressed:
+                earliest = pend_s.select("batch").unionByName(pend_e.select("batch")).agg(F.min("batch")).first()[0]
+                before = last_closed if last_closed is not None else min(earliest, close_through + 1) - 1
+                closed = close_through - before
+            self.metrics.write(spark, epoch, lines.count(), closed, charges.count(), time.monotonic() - began)
         for df in (charges, lines, pend_s, pend_e):
             df.unpersist()
         if kept is not None:
             kept.unpersist()
-        store.prune(before=epoch - 1)
-        self.last_epoch = epoch
+        self.close_epoch(spark, epoch)
 
     def drain(self, spark: SparkSession, schema: T.StructType) -> None:
         """Close every open batch (end of a finite replay); run after the query stops."""
-        epoch = 0 if self.last_epoch is None else self.last_epoch + 1
-        self.process(spark.createDataFrame([], schema), epoch, final=True)
+        self.process(spark.createDataFrame([], schema), self.next_epoch(spark), final=True)
 
 
 def run_micro_batch_charging(
@@ -234,6 +243,7 @@ def run_micro_batch_charging(
     trigger: dict | None = None,
     lateness_ms: int = BATCH_MS,
     query_name: str | None = None,
+    metrics: BatchMetrics | None = None,
 ) -> tuple:
     """Start the charging query over a Kafka-shaped record stream.
 
@@ -246,6 +256,7 @@ def run_micro_batch_charging(
         quarantine_path=os.path.join(checkpoint, "quarantine"),
         consumers=consumers,
         lateness_ms=lateness_ms,
+        metrics=metrics,
     )
     writer = records.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(checkpoint, "query"))
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -262,12 +273,19 @@ def start_micro_batch_charging(
     charge_topic: str,
     checkpoint: str | None = None,
     lateness_ms: int = BATCH_MS,
+    consumers: Sequence[ChargeConsumer] = (),
+    source_options: dict[str, str] | None = None,
+    sink_options: dict[str, str] | None = None,
 ):
     """The live job: subscribe to both topics, publish charge lines to ``charge_topic``.
 
     ``checkpoint`` defaults to a folder under the session's shared
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``. ``consumers`` receive the charges as well, such as
+    running totals (see ``rollups``). ``source_options`` and ``sink_options`` go to
+    Spark's Kafka connector: security settings (``kafka.security.protocol``) or
+    read limits (``maxOffsetsPerTrigger``).
     """
     checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "micro_batch_charging")
-    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic]), search_topic, expose_topic)
-    return run_micro_batch_charging(records, checkpoint, [ChargeTopic(servers, charge_topic)], lateness_ms=lateness_ms)
+    records = canonical_topics(read_kafka(spark, servers, [search_topic, expose_topic], options=source_options), search_topic, expose_topic)
+    return run_micro_batch_charging(records, checkpoint, [ChargeTopic(servers, charge_topic, sink_options)], consumers,
+                                    lateness_ms=lateness_ms)

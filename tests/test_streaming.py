@@ -7,6 +7,7 @@ gaps; records arriving after their batch was closed are quarantined.
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -18,8 +19,9 @@ from adledger.schema import KAFKA_SCHEMA
 from adledger.sources.topics import kafka_lines
 from adledger.streaming.event_time import EventTimeCharging, run_event_time_charging
 from adledger.streaming.landing import run_log_landing
+from adledger.streaming.ledger import LedgerTable, run_charge_ledger
 from adledger.streaming.micro_batch import MicroBatchCharging, run_micro_batch_charging
-from adledger.streaming.rollups import plan_totals
+from adledger.streaming.rollups import BatchMetrics, plan_totals
 from adledger.streaming.sinks import ChargeTable
 from adledger.streaming.sources import read_record_files
 
@@ -109,7 +111,7 @@ def test_micro_batch_stream_survives_restart(spark, tmp_path):
     table = ChargeTable(str(tmp_path / "out" / "charges"))
     ckpt = str(tmp_path / "ckpt")
     files = make_files(spark, folder, groups[:2])
-    q, first = run_micro_batch_charging(read_record_files(spark, files), ckpt, [table],
+    q, _ = run_micro_batch_charging(read_record_files(spark, files), ckpt, [table],
                                         trigger={"availableNow": True}, lateness_ms=0)
     q.awaitTermination()
     for i, rows in enumerate(groups[2:], start=2):
@@ -118,7 +120,6 @@ def test_micro_batch_stream_survives_restart(spark, tmp_path):
     q, second = run_micro_batch_charging(read_record_files(spark, files), ckpt, [table],
                                          trigger={"availableNow": True}, lateness_ms=0)
     q.awaitTermination()
-    second.last_epoch = second.last_epoch if second.last_epoch is not None else first.last_epoch
     second.drain(spark, KAFKA_SCHEMA)
     assert charge_keys(table.read(spark)) == charge_keys(table_charges(spark, groups))
 
@@ -258,3 +259,72 @@ def test_micro_batch_out_of_order_within_lateness(spark, tmp_path):
     assert late
     assert charge_keys(table.read(spark)) == charge_keys(table_charges(spark, groups))
     assert spark.read.parquet(str(tmp_path / "q")).where("reason = 'late_arrival'").count() == 0
+
+
+@pytest.mark.parametrize("job", [MicroBatchCharging, EventTimeCharging])
+def test_drain_after_an_idle_restart_changes_nothing(spark, tmp_path, job):
+    table = ChargeTable(str(tmp_path / "c"))
+    first = job(str(tmp_path / "state"), [table])
+    for i, rows in enumerate(scenario()):
+        first.process(spark.createDataFrame(rows, KAFKA_SCHEMA), i)
+    first.drain(spark, KAFKA_SCHEMA)
+    charged = charge_keys(table.read(spark))
+    job(str(tmp_path / "state"), [table]).drain(spark, KAFKA_SCHEMA)
+    assert charge_keys(table.read(spark)) == charged and charged
+
+
+def test_old_state_is_deleted_and_totals_outlive_a_restart(spark, tmp_path):
+    plans, metrics = plan_totals(str(tmp_path)), BatchMetrics(str(tmp_path))
+    handler = MicroBatchCharging(str(tmp_path / "state"), [], consumers=[plans], lateness_ms=0, metrics=metrics)
+    groups = scenario() + [[record("ad-search", 10 + i, search_line(f"n{i}", BASE + 100_000 + i), BASE + 100_000 + i)] for i in range(3)]
+    for i, rows in enumerate(groups):
+        handler.process(spark.createDataFrame(rows, KAFKA_SCHEMA), i)
+    names = os.listdir(tmp_path / "state")
+    assert {"meta", "searches", "progress", "finished"} <= set(names)
+    assert all(sum(n.startswith("epoch=") for n in os.listdir(tmp_path / "state" / name)) == 2 for name in names)
+    before = plans.table(spark).collect()
+    assert before and plan_totals(str(tmp_path)).table(spark).collect() == before
+    rows = metrics.table(spark).orderBy("epoch").collect()
+    assert [r["records"] for r in rows] == [len(g) for g in groups]
+    assert sum(r["charges"] for r in rows) == before[0]["charges"]
+    assert all(r["wall_ms"] > 0 and r["batches_closed"] >= 0 for r in rows)
+
+
+def ledger_by_hand(records):
+    """Brute force of the ledger rule over ``(topic, sid, time, arrival)``."""
+    out = set()
+    for sid, ts in {(s, t) for topic, s, t, _ in records if topic == "ad-search"}:
+        first = min(a // 10_000 for topic, s, t, a in records if topic == "ad-search" and (s, t) == (sid, ts))
+        shown = [(a // 10_000, t) for topic, s, t, a in records if topic == "ad-expose" and s == sid and ts <= t <= ts + 20_000]
+        if shown:
+            batch = max(first, min(shown)[0])
+            out.add((batch, min(t for b, t in shown if b <= batch), sid, ts))
+    return out
+
+
+def test_ledger_charges_late_records_once_across_a_restart(spark, tmp_path):
+    """One partition is silent for five minutes, and its records then belong to long past times."""
+    pick = random.Random(5)
+    records = []
+    for i in range(120):
+        sid, ts = pick.choice(["-", f"s{i}"]), BASE + pick.randrange(60_000)
+        late = pick.choice([0, 0, 300_000])
+        records += [("ad-search", sid, ts, ts + late)] * pick.choice([1, 1, 2])
+        records += [("ad-expose", sid, ts + pick.randrange(-5_000, 25_000), ts + 5_000 + pick.choice([0, 300_000])) for _ in range(pick.randrange(4))]
+    # Files end where an arrival batch ends.
+    groups = [[], [], []]
+    for i, (topic, sid, at, arrival) in enumerate(records):
+        line = search_line(sid, at) if topic == "ad-search" else expose_line(sid, at)
+        groups[0 if arrival < BASE + 40_000 else 1 if arrival < BASE + 320_000 else 2].append(record(topic, i, line, arrival))
+    groups[0].append(record("ad-search", 999, search_line("bad", BASE, bid="x"), BASE))
+    folder, ledger = str(tmp_path / "in"), LedgerTable(str(tmp_path / "ledger"))
+    for upto in (1, 3):
+        files = make_files(spark, folder, groups[:1]) if upto == 1 else files
+        for i, rows in enumerate(groups[1:upto], start=1):
+            spark.createDataFrame(rows, KAFKA_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"{i:04d}"))
+        for query in run_charge_ledger(read_record_files(spark, files), str(tmp_path / "ckpt"), [ledger], {"availableNow": True}):
+            query.awaitTermination()
+    rows = ledger.read(spark).collect()
+    assert len(rows) == len({(r["sid"], r["ts"]) for r in rows}) > 50
+    assert {(r["batch"], r["expose_ts"], r["sid"], r["ts"]) for r in rows} == ledger_by_hand(records)
+    assert [r["offset"] for r in spark.read.parquet(str(tmp_path / "ckpt" / "quarantine")).collect()] == [999]
