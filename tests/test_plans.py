@@ -39,26 +39,32 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
 
 
-def test_event_time_rule_has_one_exchange_per_input_side(spark):
-    """Searches are shuffled once: the collapse of identical rows reuses the
-    window's (sid, bucket) partitioning."""
+def test_event_time_rule_shuffles_search_rows_once(spark):
+    """The collapse of identical search rows reuses the window's (sid, bucket)
+    partitioning. The other shuffle reduces exposures to distinct times of a sid."""
     df = charging.charges_event_time(spark, data_root("sf0.001"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = plan_text(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    widest, exposures = plan.split("Exchange hashpartitioning")[1:]
+    assert "struct(sid" in widest and "struct(sid" not in exposures
 
 
+# The event-time rule includes one narrow shuffle that reduces exposures to distinct
+# times, so that no group grows with a hot sid's traffic. The reasons are decided per
+# such time in two levels of time slices and joined back; all but the last move only
+# sids and times.
 EXCHANGE_BUDGET = {
     charging.charges_micro_batch: 4,
     charging.join_within_horizon: 2,
-    charging.uncharged_exposure_reasons: 4,
-    charging.compare_charge_modes: 7,
-    spend.repeat_exposure_rate_by_publisher: 3,
+    charging.uncharged_exposure_reasons: 8,
+    charging.compare_charge_modes: 8,
+    spend.repeat_exposure_rate_by_publisher: 4,
     ingest_reports.ingest_searches: 1,
-    backfill.backfill_charges_from_archive: 1,
+    backfill.backfill_charges_from_archive: 2,
 }
 
 
