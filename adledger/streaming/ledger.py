@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adledger.functions import floor_div
@@ -123,6 +124,13 @@ class LedgerTable:
         return spark.read.schema(LEDGER_SCHEMA).parquet(self.path).select(*LEDGER_COLUMNS)
 
 
+def start_quarantine(records: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Start the query that lists records failing a strict field, in a table under ``checkpoint``."""
+    bad = quarantine(well_formed(with_fields(kafka_lines(records)))).writeStream.format("parquet").option(
+        "checkpointLocation", os.path.join(checkpoint, "quarantine_query")).option("path", os.path.join(checkpoint, "quarantine"))
+    return bad.trigger(**trigger).start()
+
+
 def run_charge_ledger(records: DataFrame, checkpoint: str, sinks: Sequence, trigger: dict | None = None) -> tuple:
     """Start the ledger query and the query that lists records failing a strict field; returns both.
 
@@ -137,9 +145,7 @@ def run_charge_ledger(records: DataFrame, checkpoint: str, sinks: Sequence, trig
         charges.unpersist()
 
     ledger = ledger_charges(records).writeStream.foreachBatch(deliver).option("checkpointLocation", os.path.join(checkpoint, "query"))
-    bad = quarantine(well_formed(with_fields(kafka_lines(records)))).writeStream.format("parquet").option(
-        "checkpointLocation", os.path.join(checkpoint, "quarantine_query")).option("path", os.path.join(checkpoint, "quarantine"))
-    return ledger.trigger(**trigger).start(), bad.trigger(**trigger).start()
+    return ledger.trigger(**trigger).start(), start_quarantine(records, checkpoint, trigger)
 
 
 def start_charge_ledger(spark: SparkSession, servers: str, search_topic: str, expose_topic: str, charge_topic: str,

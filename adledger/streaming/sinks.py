@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.functions import charge_line
+from adledger.functions import charge_line, search_line
 from adledger.schema import CHARGE_SCHEMA
 from adledger.streaming.store import SnapshotStore
 
@@ -51,6 +51,8 @@ class ChargeLineFiles:
 class ChargeTopic:
     """22-field charge lines as unkeyed messages on a Kafka topic."""
 
+    line = staticmethod(charge_line)
+
     def __init__(self, servers: str, topic: str, options: dict[str, str] | None = None):
         self.servers = servers
         self.topic = topic
@@ -58,7 +60,7 @@ class ChargeTopic:
 
     def write(self, charges: DataFrame, epoch: int) -> None:
         writer = (
-            charges.select(charge_line().alias("value"))
+            charges.select(self.line().alias("value"))
             .write.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .option("topic", self.topic)
@@ -66,3 +68,9 @@ class ChargeTopic:
         for k, v in self.options.items():
             writer = writer.option(k, v)
         writer.save()
+
+
+class SearchTopic(ChargeTopic):
+    """20-field search lines as unkeyed messages on a Kafka topic."""
+
+    line = staticmethod(search_line)
