@@ -21,6 +21,7 @@ from adledger.llm.storage import table
 
 EXACT, WIDE = 4, 128
 TRIPLE = 3
+SALTS = 64
 Print = tuple[np.ndarray, np.ndarray]
 
 
@@ -64,6 +65,48 @@ def to_hex(own: Print) -> str:
     return own[0].astype("<u8").tobytes().hex() + own[1].astype("<u2").tobytes().hex()
 
 
+def from_hex(text: str) -> Print:
+    data = bytes.fromhex(text)
+    return np.frombuffer(data[: 8 * EXACT], dtype="<u8"), np.frombuffer(data[8 * EXACT :], dtype="<u2")
+
+
+def update_fingerprints(prints: DataFrame, changes: DataFrame) -> DataFrame:
+    """``prints(doc_id, fingerprint)`` after paragraphs were inserted or deleted, without reading the texts.
+
+    ``changes(doc_id, paragraph, count)`` says how many copies of a paragraph (a line)
+    a document gains, or loses if negative. Documents without changes keep their
+    fingerprint, and changes of unknown or null ids are ignored. Null paragraphs count
+    as empty ones. A document id should have one fingerprint; repeated ones are each
+    updated. The order of changes does not matter.
+    """
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sums: dict[int, Print] = {}
+            for doc_id, paragraph, count in zip(batch["doc_id"], batch["paragraph"], batch["count"]):
+                exact, wide = paragraph_print(paragraph or "")
+                old = sums.get(doc_id, (np.uint64(0), np.uint16(0)))
+                sums[doc_id] = old[0] + exact * np.int64(count).view(np.uint64), old[1] + wide * np.int64(count).astype(np.uint16)
+            yield pd.DataFrame({"doc_id": list(sums), "change": [to_hex(x) for x in sums.values()]}).astype({"doc_id": "int64"})
+
+    def total(doc_prints: np.ndarray) -> str:
+        exact, wide = zip(*map(from_hex, doc_prints))
+        return to_hex((np.sum(exact, axis=0, dtype=np.uint64), np.sum(wide, axis=0, dtype=np.uint16)))
+
+    @F.pandas_udf("string")
+    def summed(found: pd.Series) -> pd.Series:
+        return found.map(total)
+
+    known = changes.where("doc_id is not null and count <> 0").select("doc_id", "paragraph", F.col("count").cast("long"))
+    parts = known.mapInPandas(add_up, "doc_id long, change string")
+    # A batch leaves one sum per document, and those of a document with many changes are dealt over several groups.
+    some = parts.groupBy("doc_id", F.pmod(F.xxhash64("change"), F.lit(SALTS)).alias("salt")).agg(F.collect_list("change").alias("found"))
+    sums = some.select("doc_id", summed("found").alias("change")).groupBy("doc_id").agg(F.collect_list("change").alias("found"))
+    joined = prints.select("doc_id", "fingerprint").join(sums, "doc_id", "left")
+    both = F.concat(F.array("fingerprint"), F.coalesce("found", F.array().cast("array<string>")))
+    return joined.select("doc_id", summed(both).alias("fingerprint"))
+
+
 def likeness(a: Print, b: Print) -> float:
     """Estimated share of word triples that two texts have in common; 1 for equal prints."""
     if (a[0] == b[0]).all() and (a[1] == b[1]).all():

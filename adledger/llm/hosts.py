@@ -1,8 +1,9 @@
 """Allow or block pages by rules, and other pages by trust spread over host links.
 
 Trust is a personalised PageRank along the links between hosts, from hosts that
-rules allow. Distrust runs against the links: it is the share of a host's link
-paths that end at blocked pages, however many other hosts link there.
+rules allow, as a share of the rank that comes from all hosts. Distrust runs against
+the links: it is the share of a host's link paths that end at blocked pages, however
+many other hosts link there. Both lie between 0 and 1, so they can be compared.
 """
 
 from __future__ import annotations
@@ -64,6 +65,20 @@ def shares(links: DataFrame, src: str, dst: str) -> DataFrame:
     return stored(links.select(F.col(src).alias("src"), F.col(dst).alias("dst"), "n").join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")))
 
 
+def trusted(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``(host, rank)``: the share of each host's rank that starts at allowed pages, from 0 to 1.
+
+    Every host with pages starts with a rank of one, so a host is only trusted as far
+    as those that link there are, however many they are.
+    """
+    if links.isEmpty():
+        return hosts.select("host", F.col("allow").alias("rank"))
+    edges = shares(links, "host", "target")
+    allowed = spread(edges, hosts.select("host", F.col("allow").alias("seed"))).toDF("host", "allowed")
+    everyone = spread(edges, hosts.select("host", F.lit(1.0).alias("seed"))).toDF("host", "everyone")
+    return everyone.join(allowed, "host", "left").select("host", F.least(F.coalesce("allowed", F.lit(0.0)) / F.col("everyone"), F.lit(1.0)).alias("rank"))
+
+
 def distrusted(links: DataFrame, hosts: DataFrame) -> DataFrame:
     """``(host, rank)``: the share of blocked pages that each host has or leads to, from 0 to 1.
 
@@ -95,7 +110,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
     A host's seed is the share of its pages that rules allow or block. Links are
     the html's absolute addresses on other hosts. A page without a rule is blocked
     if its host's distrust is at least ``threshold`` and above its trust. Null urls and urls without ``://`` have an
-    empty host, which is never a seed and is allowed. Repeated rows count each.
+    empty host, which is never a seed and is allowed. Repeated rows count each, and
+    other columns are ignored.
     """
     placed = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     ruled = placed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -108,7 +124,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: floa
     linked = placed.where("host <> ''").select("host", F.explode(targets).alias("target"))
     links = linked.where(F.col("target").contains("://")).select("host", url_host(F.col("target")).alias("target"))
     links = stored(links.where("target <> '' and target <> host").groupBy("host", "target").agg(F.count("*").alias("n")))
-    trust = spread(shares(links, "host", "target"), hosts.select("host", F.col("allow").alias("seed")))
+    trust = trusted(links, hosts)
     distrust = distrusted(links, hosts)
     ranks = stored(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").na.fill(0.0))
 

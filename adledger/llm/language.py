@@ -21,6 +21,8 @@ FEATURES = 1 << 15
 LONGEST_GRAM = 3
 #: Labelled texts per language that the model is fitted on; document frequencies use all of them.
 FIT_ROWS = 1000
+#: Texts are first ranked within this many groups per language, so no task ranks all of a language.
+FIT_GROUPS = 256
 UNKNOWN = "und"
 CHUNK = 1 << 20
 
@@ -116,8 +118,9 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Languag
             yield pd.DataFrame({"lang": batch["lang"], "h": batch["h"], "slots": [p[0] for p in pairs], "weights": [p[1] for p in pairs]})
 
     hashed = labelled.withColumn("h", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = stored(hashed.select("lang", "h").distinct().withColumn("turn", turn).where(F.col("turn") <= fit_rows).select("lang", "h"))
+    turn = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy("h"))
+    ahead = hashed.select("lang", "h").distinct().withColumn("turn", turn(F.pmod("h", F.lit(FIT_GROUPS)))).where(F.col("turn") <= fit_rows)
+    chosen = stored(ahead.withColumn("turn", turn()).where(F.col("turn") <= fit_rows).select("lang", "h"))
     sample = hashed.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"])
     rows = sample.mapInPandas(features, "lang string, h long, slots array<int>, weights array<float>").toArrow().to_pylist()
     languages = sorted({r["lang"] for r in rows})

@@ -10,26 +10,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.llm.notices import NOTICES
 from adledger.llm.storage import table
 
-#: Common notices by licence.
-NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-}
 GRAM_WORDS = 3
 WINDOW = 2
 BAND = 4
@@ -82,8 +65,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
 
     ``coverage`` is the share of the notice's words matched in order; ``start`` and
     ``end`` are character positions in the whole text, and ``matched`` is the text
-    between. Of notices that overlap, the one with most matched words is
-    reported. Null and empty texts have none; repeated rows report each for
+    between. Every number in a notice, such as a version, must be matched. Of notices
+    that overlap, the one with most matched words is reported. Null and empty texts have none; repeated rows report each for
     itself; other columns are ignored.
     """
     listed = [(name, notice, WORD.findall(notice.lower())) for name, texts in notices.items() for notice in texts]
@@ -101,7 +84,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
         found = []
         for n, shift in candidates:
             matched, first, last = align(listed[n][2], words, shift)
-            if matched >= coverage * len(listed[n][2]):
+            numbers = {w for w in listed[n][2] if w.isdigit()}
+            if matched >= coverage * len(listed[n][2]) and numbers.issubset(words[first : last + 1]):
                 found.append((-matched, -matched / len(listed[n][2]), first, last, n))
         spans = [m.span() for m in WORD.finditer(text)]
         taken: set[int] = set()

@@ -1,9 +1,10 @@
 """Mix sources to target weights by Pareto order sampling, with DataFrame functions only.
 
-Each source has a target number of words. Every document of the source gets the
-whole copies that the ratio of target to size allows for certain. For the rest,
-documents are ranked by random odds over inclusion odds, and the first ones whose
-words fill the remaining target get one more copy.
+Each source has a target number of words. Longer documents are wanted more often, by
+a weight that grows with the logarithm of their size, so each document has its own
+expected number of copies. The whole part of it is certain. For the rest, documents
+are ranked by random odds over inclusion odds, and the first ones whose words fill
+the remaining target get one more copy.
 """
 
 from __future__ import annotations
@@ -52,6 +53,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     )
 
 
+def length_class(size: Column) -> Column:
+    """Number of binary digits of a document's size, the weight by which it is wanted."""
+    return F.length(F.bin(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def expected_copies(classes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
+    """``classes(source, class, words, target)`` with ``expected``, the copies of a document of the class.
+
+    A document of a class is expected min(most_copies, class * level) times, with one
+    level per source, at which the expected words are the source's target. A source
+    has at most 64 classes.
+    """
+    most = float(most_copies)
+    # Long documents reach the most copies first.
+    order = Window.partitionBy("source").orderBy(F.col("class").desc())
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most
+    rest = F.sum(F.col("words") * F.col("class")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    levels = classes.withColumn("level", F.when(rest > 0, (F.col("target") - full) / rest))
+    # As for sources, the running level is highest where it is the common one.
+    level = F.coalesce(F.max("level").over(Window.partitionBy("source")), F.lit(0.0))
+    return levels.withColumn("expected", F.least(F.lit(most), F.col("class") * level)).drop("level")
+
+
 def filling_step(steps: DataFrame) -> DataFrame:
     """``(source, edge, before)``: the step in which each source's words pass the wanted number, and the words before it.
 
@@ -72,20 +96,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copi
     hashes of the rows. Other columns are ignored.
     """
     rows = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size")))
-    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies))
-    sized = rows.join(targets.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor(ratio + 1e-12)
-    chance = F.greatest(ratio - whole, F.lit(0.0))
+    classes = stored(rows.groupBy("source", length_class(F.col("size")).alias("class")).agg(F.sum("size").alias("words")))
+    targets = stored(source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies))
+    same_source = F.col("source").eqNullSafe(F.col("of_source"))
+    aims = classes.join(targets.withColumnRenamed("source", "of_source"), same_source).drop("of_source")
+    planned = expected_copies(aims, most_copies).withColumn("whole", F.floor(F.col("expected") + 1e-12))
+    certain = F.sum(F.col("whole") * F.col("words")).over(Window.partitionBy("source"))
+    planned = stored(planned.withColumn("wanted", F.col("target") - certain).drop("words"))
+    # At most 64 classes for each source.
+    sized = rows.join(planned.withColumnsRenamed({"source": "of_source", "class": "of_class"}),
+                      same_source & (length_class(F.col("size")) == F.col("of_class"))).drop("of_source", "of_class")
+    chance = F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     odds = chance / (1 - chance)
     pareto = (F.col("uniform") / (1 - F.col("uniform"))) / F.col("odds")
     # Ranks lie between 0 and infinity; r / (1 + r) spreads them over (0, 1) in the same order.
     ranked = (
-        sized.withColumn("whole", whole).withColumn("odds", odds).withColumn("uniform", uniform)
+        sized.withColumn("odds", odds).withColumn("uniform", uniform)
         .withColumn("rank", F.when(F.col("odds") > 0, pareto / (1 + pareto)).otherwise(1.0))
         .withColumn("step", F.least(F.floor(F.col("rank") * RANK_STEPS), F.lit(RANK_STEPS - 1)))
-        .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     # In each source, one step holds the row at which the remaining target is full.
     fine = stored(ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted")))

@@ -122,6 +122,22 @@ def test_mix_meets_targets_and_copy_bound(docs):
     assert mixing.apply_mix(docs).columns == docs.columns
 
 
+def test_longer_documents_are_drawn_more_often_and_as_often_as_expected(spark):
+    sizes = [3] * 100 + [40] * 100 + [600] * 100
+    # The second source is small and wants more words than the first leaves it.
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), "a") for i, n in enumerate(sizes)] + [(1000, "w " * 9000, "b")], "doc_id long, text string, source string")
+    seeds, drawn = 12, {n: 0 for n in sizes}
+    for seed in range(seeds):
+        for r in mixing.mix_sources(docs, seed=seed).where("source = 'a'").collect():
+            drawn[r["size"]] += r["copies"]
+    aims = mixing.expected_copies(spark.createDataFrame([("a", n.bit_length(), 100 * n, r["target"]) for r in mixing.mix_sources(docs).where("doc_id = 0").collect() for n in drawn],
+                                                        "source string, class int, words long, target double"))
+    expected = {r["class"]: r["expected"] for r in aims.collect()}
+    assert expected[2] < expected[6] < expected[10]
+    for size, copies in drawn.items():
+        assert copies / seeds / 100 == pytest.approx(expected[size.bit_length()], abs=0.06)
+
+
 def test_similar_lines_keep_one(spark):
     line = prose(50, 30)
     near = line[:-1] + "x"
@@ -154,6 +170,15 @@ def test_fingerprints_follow_the_next_document(docs):
     assert fingerprints.to_hex(fingerprints.text_print("a b\nc")) == fingerprints.to_hex(fingerprints.text_print("c\na b"))
 
 
+def test_fingerprints_follow_inserted_and_deleted_paragraphs(spark):
+    texts = {1: prose(1, 20) + "\n" + prose(2, 9), 2: "a b c\n\nd", 3: "", 4: prose(3, 50)}
+    prints = spark.createDataFrame([(i, fingerprints.to_hex(fingerprints.text_print(t))) for i, t in texts.items()], "doc_id long, fingerprint string")
+    changes = [(1, prose(2, 9), -1), (1, "new one", 2), (2, None, -1), (2, "d", 1), (2, "d", -1), (3, "", 3000), (9, "x", 1), (None, "x", 1)]
+    after = {1: f"new one\n{prose(1, 20)}\nnew one", 2: "d\na b c", 3: "\n" * 3000, 4: texts[4]}
+    found = fingerprints.update_fingerprints(prints, spark.createDataFrame(changes, "doc_id long, paragraph string, count int")).collect()
+    assert {r["doc_id"]: r["fingerprint"] for r in found} == {i: fingerprints.to_hex(fingerprints.text_print(t)) for i, t in after.items()} and len(found) == 4
+
+
 def test_language_of_held_out_texts(spark):
     other = str.maketrans("aeiou", "éèüöä")
     rows = [(i, prose(i, 30).translate(other) if i % 2 else prose(i, 30), "yy" if i % 2 else "xx") for i in range(120)]
@@ -189,6 +214,25 @@ def test_license_spans(spark):
     assert rows[0]["matched"] == text[rows[0]["start"] : rows[0]["end"]] and 0.8 <= rows[0]["coverage"] < 1
 
 
+def test_each_notice_is_found_as_its_own_licence_and_version(spark):
+    listed = [(name, notice) for name, texts in licenses.NOTICES.items() for notice in texts]
+    other = ["Licensed under the Apache License, Version 1.1.", "This work is licensed under the GNU General Public License, version 1."]
+    rows = [(i, f"{prose(i, 30)}\n{notice}\n{prose(i + 500, 30)}") for i, notice in enumerate([n for _, n in listed] + other)]
+    rows += [(0, rows[0][1]), (900, prose(5, 200_000) + " " + listed[0][1])]
+    found = licenses.scan_licenses(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")).collect()
+    expected = [(i, name, 1.0) for i, (name, _) in enumerate(listed)] + [(0, listed[0][0], 1.0), (900, listed[0][0], 1.0)]
+    assert sorted((r["doc_id"], r["license"], r["coverage"]) for r in found) == sorted(expected)
+
+
+def test_trusted_links_do_not_outweigh_a_link_to_a_blocked_host(spark):
+    link = lambda host: f'<a href="http://{host}/x">'
+    rows = [(i, f"http://w{i}.example.net/en/", link("farm.com") + link("good.com")) for i in range(12)]
+    rows += [(100, "http://farm.com/", link("bad.net")), (101, "http://bad.net/", None), (102, "http://good.com/", ""), (102, "http://good.com/", "")]
+    judged = hosts.judge_pages(spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, host string")).collect()
+    assert len(judged) == len(rows) and all(0 <= r["trust"] <= 1 and 0 <= r["distrust"] <= 1 for r in judged)
+    assert {r["page_id"] for r in judged if r["verdict"] == "block"} == {100, 101}
+
+
 def test_distrust_flows_to_hosts_that_link_to_blocked_ones(spark):
     link = '<a href="http://bad.net/x">'
     rows = [(1, "http://bad.net/x", ""), (2, "HTTP://Farm.com/a?b", link), (3, "http://fine.com", "<a href='/x'>"), (4, None, None), (5, "no url", ""), (6, "http://w.example.net/en/1", None)]
