@@ -21,8 +21,9 @@ FEATURES = 1 << 15
 LONGEST_GRAM = 3
 #: Labelled texts per language that the model is fitted on; document frequencies use all of them.
 FIT_ROWS = 1000
-#: Texts are first ranked within this many groups per language, so no task ranks all of a language.
-FIT_GROUPS = 256
+#: Texts are first ranked within this many groups per language. Each passes on four times its
+#: share of the fitted ones, so no task ranks all texts of a language.
+FIT_GROUPS = 100
 UNKNOWN = "und"
 CHUNK = 1 << 20
 
@@ -119,7 +120,8 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Languag
 
     hashed = labelled.withColumn("h", F.xxhash64("text"))
     turn = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy("h"))
-    ahead = hashed.select("lang", "h").distinct().withColumn("turn", turn(F.pmod("h", F.lit(FIT_GROUPS)))).where(F.col("turn") <= fit_rows)
+    grouped = hashed.select("lang", "h").distinct().withColumn("turn", turn(F.pmod("h", F.lit(FIT_GROUPS))))
+    ahead = grouped.where(F.col("turn") <= max(1, 4 * fit_rows // FIT_GROUPS))
     chosen = stored(ahead.withColumn("turn", turn()).where(F.col("turn") <= fit_rows).select("lang", "h"))
     sample = hashed.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"])
     rows = sample.mapInPandas(features, "lang string, h long, slots array<int>, weights array<float>").toArrow().to_pylist()
