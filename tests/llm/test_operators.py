@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and odd rows; all texts are made up for the tests."""
 
+import os
 import random
 import zlib
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm import fingerprints, hosts, language, licenses, lines, mixing, packing, simhash, topk, toxicity
 from adledger.llm.components import connected_components
+from adledger.llm.storage import stored, temporary_tables
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, key string, id long"
 WORDS = [a + b + c for a in ("ba", "ko", "ri", "tu") for b in ("lan", "mer", "sok", "dil") for c in ("a", "en", "ig", "os")]
@@ -159,6 +161,30 @@ def test_lines_with_a_change_in_the_middle_are_similar(spark):
     assert found == {i: "" if i % 2 else line for i, line in rows}
 
 
+def test_lines_meet_when_similar_but_seldom_when_they_share_a_passage(spark):
+    pick = random.Random(17)
+    letters = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(100)
+    rows = [(i, passage + letters(100)) for i in range(300)]
+    for i in range(300, 700, 2):
+        line = letters(200)
+        # Four changed letters leave 176 of 216 shingles in common.
+        rows += [(i, line), (i + 1, "".join("#" if at in (20, 70, 120, 170) else c for at, c in enumerate(line)))]
+    table = spark.createDataFrame(rows, "id long, line string")
+    keys = lines.with_bands(table.select("id", lines.shingles(F.col("line")).alias("hashes"))).select("id", F.explode("bands").alias("key"))
+    met = {(r["a"], r["b"]) for r in keys.toDF("a", "key").join(keys.toDF("b", "key"), "key").where("a < b").select("a", "b").distinct().collect()}
+    assert len({(a, b) for a, b in met if b < 300}) < 0.15 * 300 * 299 / 2
+    assert len({(a, b) for a, b in met if a >= 300 and a % 2 == 0 and b == a + 1}) >= 196
+
+
+def test_temporary_tables_are_deleted_and_kept_ones_stay(spark):
+    with temporary_tables():
+        gone, kept = stored(spark.range(5)), stored(spark.range(7), keep=True)
+        folders = [frame.inputFiles()[0].removeprefix("file://").rpartition("/")[0] for frame in (gone, kept)]
+        assert all(map(os.path.isdir, folders))
+    assert [os.path.isdir(folder) for folder in folders] == [False, True] and kept.count() == 7
+
+
 def test_fingerprints_follow_the_next_document(docs):
     rows = fingerprints.fingerprint_documents(docs.where("doc_id < 25"), parts=4).orderBy("doc_id").collect()
     texts = [r["text"] or "" for r in docs.where("doc_id < 25").orderBy("doc_id").collect()]
@@ -277,3 +303,13 @@ def test_byte_level_tokenizers_are_given_whole_texts():
     vocabulary = packing.read_vocabulary(name="byte_bpe_50k.json")
     encoder = packing.WordEncoder(vocabulary)
     assert not encoder.by_word and [x.tolist() for x in encoder.ids(["a b", ""])] == [list(x) for x in encoder.encode(["a b", ""])]
+
+
+def test_many_new_words_are_encoded_in_groups(monkeypatch):
+    encoder = packing.WordEncoder(packing.read_vocabulary())
+    words = [f"w{i}" for i in range(3 * packing.WORDS_AT_ONCE)]
+    expected = [i for ids in encoder.encode(words) for i in ids]
+    encode, given = encoder.encode, []
+    monkeypatch.setattr(encoder, "encode", lambda texts: given.append(len(texts)) or encode(texts))
+    assert encoder.ids([" ".join(words)])[0].tolist() == expected
+    assert max(given) <= packing.WORDS_AT_ONCE
