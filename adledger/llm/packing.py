@@ -10,6 +10,7 @@ from __future__ import annotations
 import gc
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,8 +27,10 @@ from adledger.llm.storage import stored, table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Characters of words that a worker remembers, and of texts that it encodes at once.
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 21
 AT_ONCE = 1 << 20
+#: Words that the tokenizer is given at once; it needs about a kilobyte for each.
+WORDS_AT_ONCE = 1 << 12
 STOPS = ",.;:!?"
 VOCABULARY = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
@@ -48,8 +51,9 @@ class WordEncoder:
         blank, apart, word, stop, capital = self.encode([" \n", "ab, cd", "ab", ",", "Ab"])
         self.by_word = not blank and apart == word + stop + self.encode(["cd"])[0]
         self.any_case = capital == word
-        self.words: dict[str, tuple[int, ...]] = {"": ()}
-        self.parts: dict[str, tuple[int, ...]] = {"": ()}
+        # Ids as bytes take half the room of tuples and are joined faster.
+        self.words: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[tuple[int, ...]]:
@@ -67,18 +71,20 @@ class WordEncoder:
         if not self.by_word:
             return [np.array(ids, dtype=np.int32) for ids in self.encode(texts)]
         if self.held > REMEMBERED:
-            self.words, self.parts, self.held = {"": ()}, {"": ()}, 0
+            self.words, self.parts, self.held = {"": b""}, {"": b""}, 0
         cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         # None of these refer to each other, so looking for cycles among them is in vain.
         gc.disable()
         new = {word: self.split(word) for word in set().union(*cut).difference(self.words)}
         parts = list(set(chain.from_iterable(new.values())).difference(self.parts))
-        self.parts.update(zip(parts, self.encode(parts)))
+        for first in range(0, len(parts), WORDS_AT_ONCE):
+            some = parts[first : first + WORDS_AT_ONCE]
+            self.parts.update((part, array("i", ids).tobytes()) for part, ids in zip(some, self.encode(some)))
         for word, (bare, stops) in new.items():
             self.words[word] = self.parts[bare] + self.parts[stops]
             self.held += len(word)
         gc.enable()
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype=np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32) for words in cut]
 
 
 @lru_cache(maxsize=1)
