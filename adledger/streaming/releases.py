@@ -6,14 +6,15 @@ has arrived by then, the row is released. A release is final.
 
 Time is the records' own arrival, followed by a Spark watermark, so a replay decides
 as the live job did. State is kept as in the charge ledger: searches and exposures
-meet in groups of one sid and 20 s of event time, which spreads a sid that many
-share, and Spark wakes a group when its next wait is over. What was decided stays in
-the state, so that repeated records release nothing again; it grows with the history.
+meet in groups of a minute of event time and a share of the sids, and Spark wakes a group
+when its next wait is over. What was decided stays in the state, so that repeated
+records release nothing again; it grows with the history.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from adledger.functions import floor_div
 from adledger.schema import HORIZON_MS, SEARCH_COLUMNS
 from adledger.session import checkpoint_dir
-from adledger.streaming.ledger import SEARCH, ledger_rows, start_quarantine
+from adledger.streaming.ledger import SEARCH, SPAN_MS, STATE, ledger_rows, packed, row_hash, start_quarantine, take_in, unpacked
 from adledger.streaming.sinks import SearchTopic
 from adledger.streaming.sources import canonical_topics, read_kafka
 
@@ -34,36 +35,30 @@ WAIT_MS = 2 * HORIZON_MS
 #: How far one topic partition may lag behind the others.
 LAG_MS = 60_000
 RELEASE_SCHEMA = T.StructType([T.StructField("release_ms", T.LongType()), *SEARCH.fields])
-#: Per group: first arrival of each exposure time, searches waiting, hashes of those decided.
-STATE = "exposures array<struct<ts:bigint,arrival:bigint>>, waiting array<struct<id:string,ts:bigint,release:bigint,line:string>>, decided array<string>"
 
 
 def decide(wait_ms: int, horizon_ms: int):
     """The stateful function that releases the searches of one group."""
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-        seen, waiting, decided = state.get if state.exists else ([], [], [])
-        exposures = {ts: arrival for ts, arrival in seen or []}
-        searches = {row_id: rest for row_id, *rest in waiting or []}
-        done = dict.fromkeys(decided or [])
+        exposures, waiting, done = unpacked(state)
         if not state.hasTimedOut:
-            for frame in frames:
-                for ts, arrival, row_id, line in zip(frame["ts"].tolist(), frame["batch"].tolist(), frame["id"], frame["line"]):
-                    if line is None:
-                        exposures[ts] = min(arrival, exposures.get(ts, arrival))
-                    elif row_id not in done:
-                        due = arrival + wait_ms
-                        searches[row_id] = [ts, min(due, searches[row_id][1] if row_id in searches else due), line]
-        now, rows = state.getCurrentWatermarkMs(), []
-        for row_id, (ts, release, line) in list(searches.items()):
-            if release < now:
-                if not any(ts <= at <= ts + horizon_ms and arrival <= release for at, arrival in exposures.items()):
+            take_in(frames, exposures, waiting, done)
+        now, rows, later = state.getCurrentWatermarkMs(), [], []
+        for sid, searches in waiting.items():
+            over = [(line, ts, arrival + wait_ms) for line, (ts, arrival) in searches.items() if arrival + wait_ms < now]
+            arrivals = exposures.get(sid, {})
+            times = sorted(arrivals) if over else []
+            for line, ts, release in over:
+                inside = range(bisect_left(times, ts), bisect_right(times, ts + horizon_ms))
+                if not any(arrivals[times[i]] <= release for i in inside):
                     rows.append((release, line))
-                done[row_id] = None
-                del searches[row_id]
-        state.update((list(exposures.items()), [(i, *rest) for i, rest in searches.items()], list(done)))
-        if searches:
-            state.setTimeoutTimestamp(min(release for _, release, _ in searches.values()) + 1)
+                done[row_hash(line)] = None
+                del searches[line]
+            later += [arrival for _, arrival in searches.values()]
+        state.update(packed(exposures, waiting, done))
+        if later:
+            state.setTimeoutTimestamp(min(later) + wait_ms + 1)
         yield pd.DataFrame(rows, columns=["release_ms", "line"])
 
     return update
@@ -78,10 +73,10 @@ def released_searches(records: DataFrame, wait_ms: int = WAIT_MS, horizon_ms: in
     clock on, which releases the last rows before a silence.
     """
     ticks = records.where("value is null or length(value) = 0").select(F.unix_millis("timestamp").alias("batch"))
-    ticks = ticks.select(floor_div("batch", horizon_ms).alias("bucket"), F.col("batch").alias("ts"), "batch")
+    ticks = ticks.select(floor_div("batch", SPAN_MS).alias("bucket"), F.lit(0).cast("long").alias("part"), F.col("batch").alias("ts"), "batch")
     rows = ledger_rows(records, batch_ms=1, horizon_ms=horizon_ms).unionByName(ticks, allowMissingColumns=True)
     timed = rows.withColumn("arrived", F.timestamp_millis("batch")).withWatermark("arrived", f"{lag_ms} milliseconds")
-    released = timed.groupBy("sid", "bucket").applyInPandasWithState(
+    released = timed.groupBy("bucket", "part").applyInPandasWithState(
         decide(wait_ms, horizon_ms), "release_ms long, line string", STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return released.select("release_ms", F.from_json("line", SEARCH).alias("row")).select("release_ms", "row.*")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.schema import KAFKA_SCHEMA
+from adledger.streaming.ledger import GROUPS
 from adledger.streaming.pairs import run_pairs
 from adledger.streaming.releases import LAG_MS, WAIT_MS, ReleaseTable, run_releases
 from adledger.streaming.sources import read_record_files
@@ -60,3 +61,15 @@ def test_live_pairs_equal_brute_force_and_leave_wrong_clocks_out(spark, tmp_path
     expected = sorted((i, j) for i, sid, ts in sides["ad-search"] for j, other, at in sides["ad-expose"] if sid == other and ts <= at <= ts + 20_000)
     found = spark.read.parquet(path).select("search_offset", "expose_offset").collect()
     assert sorted(map(tuple, found)) == expected and len(expected) > 50
+
+
+@pytest.mark.parametrize("run, table", [(run_releases, ReleaseTable)])
+def test_sids_of_a_minute_share_a_few_state_groups(spark, tmp_path, run, table):
+    start = BASE - BASE % 60_000 + 30_000
+    rows = [record("ad-search", i, search_line(f"s{i}", start + i), start + i) for i in range(300)]
+    rows += [record("ad-expose", i, expose_line(f"s{i}", start + i + 9), start + i + 9) for i in range(0, 300, 2)]
+    spark.createDataFrame(rows, KAFKA_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    queries = run(read_record_files(spark, str(tmp_path / "in")), str(tmp_path / "ckpt"), [table(str(tmp_path / "out"))], NOW)
+    for query in queries:
+        query.awaitTermination()
+    assert 0 < queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] <= GROUPS
