@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.schema import KAFKA_SCHEMA
-from adledger.streaming.ledger import GROUPS
+from adledger.streaming.ledger import GROUPS, LedgerTable, run_charge_ledger
 from adledger.streaming.pairs import run_pairs
 from adledger.streaming.releases import LAG_MS, WAIT_MS, ReleaseTable, run_releases
 from adledger.streaming.sources import read_record_files
@@ -63,7 +63,7 @@ def test_live_pairs_equal_brute_force_and_leave_wrong_clocks_out(spark, tmp_path
     assert sorted(map(tuple, found)) == expected and len(expected) > 50
 
 
-@pytest.mark.parametrize("run, table", [(run_releases, ReleaseTable)])
+@pytest.mark.parametrize("run, table", [(run_charge_ledger, LedgerTable), (run_releases, ReleaseTable)])
 def test_sids_of_a_minute_share_a_few_state_groups(spark, tmp_path, run, table):
     start = BASE - BASE % 60_000 + 30_000
     rows = [record("ad-search", i, search_line(f"s{i}", start + i), start + i) for i in range(300)]
