@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.llm import fingerprints, hosts, language, licenses, lines, mixing, packing, simhash, topk, toxicity
+from adledger.llm import components, fingerprints, hosts, language, licenses, lines, mixing, packing, simhash, topk, toxicity
 from adledger.llm.components import connected_components
 from adledger.llm.storage import stored, temporary_tables
 
@@ -313,3 +313,17 @@ def test_many_new_words_are_encoded_in_groups(monkeypatch):
     monkeypatch.setattr(encoder, "encode", lambda texts: given.append(len(texts)) or encode(texts))
     assert encoder.ids([" ".join(words)])[0].tolist() == expected
     assert max(given) <= packing.WORDS_AT_ONCE
+
+
+def test_shared_keys_are_found_in_parts(spark, monkeypatch):
+    written = []
+
+    def counted(frame):
+        written.append(stored(frame))
+        return written[-1]
+
+    monkeypatch.setattr(components, "stored", counted)
+    members = [(i % 700 - 350, i) for i in range(2_000)] + [(1_000 + i, i) for i in range(500)]
+    found = components.shared_keys(spark.createDataFrame(members, "key long, id long")).collect()
+    assert sorted(map(tuple, found)) == sorted((key, (key + 350) % 700, i) for key, i in members if key < 1_000)
+    assert max(table.count() for table in written) < len(members) / 2
