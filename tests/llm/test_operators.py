@@ -327,3 +327,24 @@ def test_shared_keys_are_found_in_parts(spark, monkeypatch):
     found = components.shared_keys(spark.createDataFrame(members, "key long, id long")).collect()
     assert sorted(map(tuple, found)) == sorted((key, (key + 350) % 700, i) for key, i in members if key < 1_000)
     assert max(table.count() for table in written) < len(members) / 2
+
+
+def test_rows_are_shuffled_once_to_find_shared_keys(spark, monkeypatch):
+    plans = []
+
+    def planned(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    monkeypatch.setattr(components, "stored", planned)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        components.shared_keys(spark.range(100).selectExpr("id % 70 AS key", "id"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(plans) == components.KEY_PARTS
+    for plan in plans:
+        assert plan.count("- Exchange hashpartitioning") == 1 and plan.count("ReusedExchange") == 1
