@@ -17,7 +17,8 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Characters of words that a worker remembers, and of texts that it encodes at once.
 REMEMBERED = 1 << 21
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
 #: Words that the tokenizer is given at once; it needs about a kilobyte for each.
 WORDS_AT_ONCE = 1 << 12
+#: Documents that are cut at once.
+DOCUMENTS_AT_ONCE = 256
 STOPS = ",.;:!?"
 VOCABULARY = "word_bpe_49k.json"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
@@ -96,20 +99,28 @@ def word_encoder(vocabulary: str) -> WordEncoder:
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """``(part, at, doc_id, ids)``: token ids of whole texts with their position within the partition."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch["text"].fillna("")
             # Texts are encoded together up to a number of characters, a longer one alone.
-            for _, some in texts.groupby(texts.str.len().cumsum() // AT_ONCE):
-                ids = [np.append(x, np.int32(end_id)) for x in encoder.ids(some.to_list())]
-                ends = at + np.cumsum([len(x) for x in ids])
-                starts = np.concatenate(([at], ends[:-1]))
-                at = int(ends[-1])
-                yield pd.DataFrame({"part": part, "at": starts, "doc_id": batch["doc_id"][some.index].astype("Int64").array, "ids": ids})
+            sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            groups = np.cumsum(sizes, dtype=np.int64) // AT_ONCE
+            firsts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+            for first, last in zip(firsts, firsts[1:] + [len(groups)]):
+                some = batch.slice(first, last - first)
+                ids = [np.append(x, np.int32(end_id)) for x in encoder.ids([text or "" for text in some.column("text").to_pylist()])]
+                ends = np.cumsum([0] + [len(x) for x in ids])
+                columns = [np.full(len(ids), part, dtype=np.int32), at + ends[:-1], some.column("doc_id"), id_lists(ends, np.concatenate(ids))]
+                at += int(ends[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "at", "doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "part int, at long, doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "part int, at long, doc_id long, ids array<int>")
+
+
+def id_lists(ends: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``ids``, each from one of ``ends`` to the next."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -126,23 +137,27 @@ def pack_documents(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQU
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
     bases = stored(totals.select("part", before.alias("base")))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = []
-                some = batch.iloc[first : first + 256]
-                for doc_id, begin, ids in zip(some["doc_id"].astype("Int64"), some["begin"], some["ids"]):
+            for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                some = batch.slice(first, DOCUMENTS_AT_ONCE)
+                # Pieces follow each other as their documents do, so the ids stay where they are.
+                ids, sizes = some.column("ids").flatten().to_numpy(), pc.list_value_length(some.column("ids"))
+                rows, at = [], 0
+                for doc_id, begin, size in zip(some.column("doc_id").to_pylist(), some.column("begin").to_pylist(), sizes.to_pylist()):
                     start = 0
-                    while start < len(ids):
-                        sequence, offset = divmod(int(begin) + start, sequence_tokens)
-                        piece = np.asarray(ids[start : start + sequence_tokens - offset], dtype="<u4")
-                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), sequence, offset, piece.astype(np.int32)))
-                        start += len(piece)
-                out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-                yield out.astype({"doc_id": "Int64"})
+                    while start < size:
+                        sequence, offset = divmod(begin + start, sequence_tokens)
+                        length = min(size - start, sequence_tokens - offset)
+                        crc = zlib.crc32(ids[at : at + length].astype("<u4", copy=False))
+                        rows.append((doc_id, start, length, crc, size, sequence, offset))
+                        start, at = start + length, at + length
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                ends = np.cumsum([0] + [row[2] for row in rows])
+                yield pa.RecordBatch.from_arrays([*columns, id_lists(ends, ids)], names=[c.split()[0] for c in PIECES.split(", ")])
 
     placed = tokens.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("at")).alias("begin"), "ids")
-    return placed.mapInPandas(cut, PIECES)
+    return placed.mapInArrow(cut, PIECES)
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:

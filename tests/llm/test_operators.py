@@ -348,3 +348,17 @@ def test_rows_are_shuffled_once_to_find_shared_keys(spark, monkeypatch):
     assert len(plans) == components.KEY_PARTS
     for plan in plans:
         assert plan.count("- Exchange hashpartitioning") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_tokenized_texts_are_read_a_few_at_a_time(spark):
+    """A worker turns only so many characters into strings at once, and no text is lost between the groups."""
+    texts = [prose(i, 3_000) for i in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    vocabulary = packing.read_vocabulary()
+    encoder = packing.WordEncoder(vocabulary)
+    tokens = packing.tokenized(docs, vocabulary)
+    assert "MapInArrow" in tokens._jdf.queryExecution().executedPlan().toString()
+    rows = tokens.orderBy("at").collect()
+    expected = [[*ids.tolist(), packing.END_ID] for ids in encoder.ids([text or "" for text in texts])]
+    assert [r["ids"] for r in rows] == expected and [r["doc_id"] for r in rows] == list(range(62))
+    assert [r["at"] for r in rows] == [sum(map(len, expected[:i])) for i in range(62)]
